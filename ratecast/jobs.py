@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratecast.ml import scoring
 from ratecast.plans import decisions as dec
 from ratecast.plans import marts
 from ratecast.plans import observations as obs
+from ratecast.plans import profiles, reports, series, training
 from ratecast.sources.tables import read_table
 
 
@@ -97,3 +99,93 @@ def decision_feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
 def gap_filled_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Left as-of decision panel with government spending gap-filled; complete rows."""
     return marts.gap_filled_panel(decision_staging(spark, base_dir), _clean_rows(spark, base_dir))
+
+
+# ----------------------------------------------------------------------- series
+
+def series_lag_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per series, the previous row's value and the first difference."""
+    return series.series_lag_diff(latest_observation_per_period(spark, base_dir))
+
+
+def percent_change_n(spark: SparkSession, base_dir: str, n: int = 12) -> DataFrame:
+    """Per series, percent change over ``n`` rows after padding gaps forward."""
+    return series.percent_change_n(latest_observation_per_period(spark, base_dir), n)
+
+
+def series_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per series, forward then backward gap fill."""
+    return series.series_gap_fill(latest_observation_per_period(spark, base_dir))
+
+
+def series_extent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per series, its periods, valued periods and first and last period."""
+    return series.series_extent_report(latest_observation_per_period(spark, base_dir))
+
+
+def asof_latest_value(spark: SparkSession, base_dir: str, measure: str = "trimmed_mean_yoy") -> DataFrame:
+    """Each staged decision with the latest observation of one measure at or before it."""
+    return series.asof_latest_value(decision_staging(spark, base_dir),
+                                    latest_observation_per_period(spark, base_dir), measure)
+
+
+# --------------------------------------------------------------------- profiles
+
+def measure_summary_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary statistics of every measure across all areas."""
+    return profiles.measure_summary_stats(latest_observation_per_period(spark, base_dir))
+
+
+def approx_measure_quartiles(spark: SparkSession, base_dir: str, relative_error: float = 0.001) -> DataFrame:
+    """Approximate quartiles of every series."""
+    return profiles.approx_measure_quartiles(latest_observation_per_period(spark, base_dir), relative_error)
+
+
+def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per column of the observation and area tables: type, missing and present counts."""
+    return profiles.table_null_profiles({"observations": read_table(spark, base_dir, "observations"),
+                                         "areas": read_table(spark, base_dir, "areas")})
+
+
+def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per area, the correlation matrix of the six mart features."""
+    return profiles.feature_correlation(decision_feature_mart(spark, base_dir))
+
+
+# ---------------------------------------------------------------------- reports
+
+def dashboard_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per area and indicator: latest and previous values, change and display text."""
+    return reports.dashboard_latest_values(decision_feature_mart(spark, base_dir))
+
+
+def chart_series_with_levels(spark: SparkSession, base_dir: str, cutoff=reports.DEFAULT_CHART_CUTOFF) -> DataFrame:
+    """Long chart series of mart indicators from a cut-off date, with reference levels."""
+    return reports.chart_series_with_levels(decision_feature_mart(spark, base_dir), cutoff)
+
+
+# --------------------------------------------------------------------- training
+
+def meeting_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled, complete mart rows with a per-area row id."""
+    return training.meeting_training_set(decision_feature_mart(spark, base_dir))
+
+
+def persistence_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Baseline predictions: each decision repeats the direction of the area's previous one."""
+    return training.persistence_predictions(meeting_training_set(spark, base_dir))
+
+
+def classification_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score table of the persistence baseline."""
+    return scoring.classification_scores(persistence_predictions(spark, base_dir))
+
+
+def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-class report of the persistence baseline."""
+    return scoring.classification_report(persistence_predictions(spark, base_dir))
+
+
+def predicted_vs_actual_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted against actual direction counts by year, for the persistence baseline."""
+    return reports.predicted_vs_actual_by_year(persistence_predictions(spark, base_dir))

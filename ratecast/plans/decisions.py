@@ -135,24 +135,28 @@ def apply_corrections(staged: DataFrame, patch: DataFrame) -> DataFrame:
 _PARSE_DATE_SQL = """COALESCE(try_strptime(trim(date), '%d %b %Y'), try_strptime(trim(date), '%d %B %Y'))::DATE"""
 
 
-def _rate_sql(col: str) -> str:
+def _rate_sql(col: str, range_mode: str = "midpoint") -> str:
     t = f"replace(trim({col}), '+', '')"
     num = lambda e: f"CASE WHEN regexp_matches(trim({e}), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)$') THEN TRY_CAST(trim({e}) AS DOUBLE) END"
     a = f"regexp_extract({t}, '^(\\S+)\\s+to\\s+(\\S+)$', 1)"
     b = f"regexp_extract({t}, '^(\\S+)\\s+to\\s+(\\S+)$', 2)"
-    return (f"CASE WHEN regexp_matches({t}, '^(\\S+)\\s+to\\s+(\\S+)$') THEN ({num(a)} + {num(b)}) / 2.0 "
+    ranged = f"({num(a)} + {num(b)}) / 2.0" if range_mode == "midpoint" else "NULL"
+    return (f"CASE WHEN regexp_matches({t}, '^(\\S+)\\s+to\\s+(\\S+)$') THEN {ranged} "
             f"ELSE {num(t)} END")
 
 
-PARSED_DECISIONS_SQL = f"""
-SELECT area_code, {_PARSE_DATE_SQL} AS date, {_rate_sql('change')} AS rate_change,
-       {_rate_sql('cash_rate')} AS cash_rate, loaded_at
-FROM rate_decisions
+def parsed_decisions_sql(range_mode: str = "midpoint", source: str = "rate_decisions") -> str:
+    return f"""
+SELECT area_code, {_PARSE_DATE_SQL} AS date, {_rate_sql('change', range_mode)} AS rate_change,
+       {_rate_sql('cash_rate', range_mode)} AS cash_rate, loaded_at
+FROM {source}
 WHERE {_PARSE_DATE_SQL} IS NOT NULL AND {_PARSE_DATE_SQL} <= DATE '2027-12-31'
 """
 
-DECISION_STAGING_SQL = f"""
-WITH parsed AS ({PARSED_DECISIONS_SQL}),
+
+def staging_sql(range_mode: str = "midpoint", source: str = "rate_decisions") -> str:
+    return f"""
+WITH parsed AS ({parsed_decisions_sql(range_mode, source)}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY area_code, date
             ORDER BY loaded_at DESC, cash_rate ASC NULLS LAST, rate_change ASC NULLS LAST) AS rn
@@ -160,6 +164,10 @@ ranked AS (
 SELECT area_code, date, rate_change, cash_rate FROM ranked WHERE rn = 1
 """
 
+
+PARSED_DECISIONS_SQL = parsed_decisions_sql()
+DECISION_STAGING_SQL = staging_sql()
+
 SENTINEL_PURGE_SQL = """
 SELECT area_code, date, change, cash_rate, loaded_at FROM rate_decisions
 WHERE date IS NULL OR trim(date) <> '99 May 2099'
@@ -193,3 +201,16 @@ SELECT area_code, count(*) AS dup_dates, CAST(sum(n - 1) AS BIGINT) AS extra_row
        count(*) FILTER (WHERE versions > 1) AS conflicting
 FROM per_date GROUP BY area_code
 """
+
+
+def corrections_sql(patch) -> str:
+    """Reference SQL of ``apply_corrections`` for a literal patch list."""
+    coerce = staging_sql("coerce")
+    values = ", ".join(
+        f"('{a}', DATE '{d}', {'NULL' if c is None else c}::DOUBLE, {'NULL' if ch is None else ch}::DOUBLE)"
+        for a, d, c, ch in patch)
+    return f"""WITH staged AS ({coerce}),
+patch(area_code, date, cash_rate, change) AS (VALUES {values})
+SELECT s.area_code, s.date, coalesce(p.change, s.rate_change) AS rate_change,
+       coalesce(p.cash_rate, s.cash_rate) AS cash_rate, p.area_code IS NOT NULL AS patched
+FROM staged s LEFT JOIN patch p ON s.area_code = p.area_code AND s.date = p.date"""

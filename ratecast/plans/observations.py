@@ -92,3 +92,13 @@ WITH rows AS (
 SELECT area_code, series_id, period, dataset, measure, value, released_at, snapshot_date, obs_id
 FROM ranked WHERE rn = 1
 """
+
+
+def _headline_sql() -> str:
+    cols = ", ".join(f"max(CASE WHEN measure = '{m}' THEN value END) AS {sql_safe_name(m)}" for m in HEADLINE_MEASURES)
+    names = ", ".join(f"'{m}'" for m in HEADLINE_MEASURES)
+    return (f"WITH latest AS ({LATEST_OBSERVATION_SQL}) SELECT area_code, period, {cols} FROM latest "
+            f"WHERE measure IN ({names}) GROUP BY area_code, period")
+
+
+HEADLINE_WIDE_PANEL_SQL = _headline_sql()
