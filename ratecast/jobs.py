@@ -9,12 +9,14 @@ left to the caller or to the publishing jobs that say so.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratecast.ml import scoring
 from ratecast.plans import decisions as dec
 from ratecast.plans import marts
 from ratecast.plans import observations as obs
-from ratecast.plans import profiles, reports, series, training
+from ratecast.plans import annual, profiles, reports, series, training
+from ratecast.sources import indicator_api, sinks
 from ratecast.sources.tables import read_table
 
 
@@ -41,9 +43,19 @@ def decision_staging(spark: SparkSession, base_dir: str, range_mode: str = "midp
     return dec.stage_decisions(read_table(spark, base_dir, "rate_decisions"), range_mode)
 
 
-def decision_sentinel_purge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The loaded decision table without its sentinel test rows."""
-    return dec.purge_sentinel_rows(read_table(spark, base_dir, "rate_decisions"))
+def decision_sentinel_purge(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """Delete the sentinel test rows from the loaded decision table.
+
+    The table lives as versions below ``table_root``; the first run copies the
+    landed table in.  The purge writes a new version and repoints the table, so
+    the version being read is never overwritten.
+    """
+    root = table_root or sinks.job_output(spark, "decision_table", base_dir)
+    current = sinks.current_version(spark, root)
+    if current is None:
+        current = sinks.rewrite_version(spark, read_table(spark, base_dir, "rate_decisions"), root)
+    purged = dec.purge_sentinel_rows(spark.read.parquet(current))
+    return spark.read.parquet(sinks.rewrite_version(spark, purged, root))
 
 
 def range_rate_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,3 +201,56 @@ def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def predicted_vs_actual_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted against actual direction counts by year, for the persistence baseline."""
     return reports.predicted_vs_actual_by_year(persistence_predictions(spark, base_dir))
+
+
+# ----------------------------------------------------------------- annual path
+
+def annual_indicators_silver(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land indicator pages as bronze envelopes and decode them to silver rows.
+
+    Both layers are written partitioned by indicator and snapshot_date with
+    dynamic overwrite, so re-running a snapshot date replaces only its partitions.
+    Returns the silver table as written.
+    """
+    out = output_dir or sinks.job_output(spark, "annual_indicators", base_dir)
+    env = indicator_api.envelopes(read_table(spark, base_dir, "indicator_pages"))
+    sinks.write_partitions(env, f"{out}/bronze", ["indicator", "snapshot_date"])
+    bronze = spark.read.parquet(f"{out}/bronze").withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    sinks.write_partitions(indicator_api.silver_from_envelopes(bronze), f"{out}/silver",
+                           ["indicator", "snapshot_date"])
+    silver = spark.read.parquet(f"{out}/silver").withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    return silver.select(*indicator_api.SILVER_COLUMNS)
+
+
+def _annual_silver(spark: SparkSession, base_dir: str) -> DataFrame:
+    return indicator_api.annual_silver(read_table(spark, base_dir, "indicator_pages"))
+
+
+def api_response_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed indicator page split into metadata and records, with its envelope summary."""
+    return indicator_api.api_response_decode(read_table(spark, base_dir, "indicator_pages"))
+
+
+def indicator_page_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per indicator request: whether every page was landed."""
+    return indicator_api.page_completeness(read_table(spark, base_dir, "indicator_pages"))
+
+
+def country_annual_mart(spark: SparkSession, base_dir: str, country_name: str = annual.DEFAULT_COUNTRY) -> DataFrame:
+    """Distinct non-NULL annual observations of one country."""
+    return annual.country_annual_mart(_annual_silver(spark, base_dir), country_name)
+
+
+def annual_wide_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every country's annual indicators, one row per country and year."""
+    return annual.annual_wide_panel(_annual_silver(spark, base_dir))
+
+
+def annual_training_set(spark: SparkSession, base_dir: str, country_name: str = annual.DEFAULT_COUNTRY) -> DataFrame:
+    """One country's annual training rows."""
+    return annual.annual_training_set(_annual_silver(spark, base_dir), country_name)
+
+
+def indicator_revision_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Annual values that change between consecutive snapshots."""
+    return annual.indicator_revision_log(_annual_silver(spark, base_dir))
