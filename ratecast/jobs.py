@@ -16,7 +16,7 @@ from ratecast.plans import decisions as dec
 from ratecast.plans import marts
 from ratecast.plans import observations as obs
 from ratecast.plans import annual, profiles, reports, series, training
-from ratecast.sources import indicator_api, sinks
+from ratecast.sources import indicator_api, sinks, stat_files
 from ratecast.sources.tables import read_table
 
 
@@ -254,3 +254,65 @@ def annual_training_set(spark: SparkSession, base_dir: str, country_name: str =
 def indicator_revision_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Annual values that change between consecutive snapshots."""
     return annual.indicator_revision_log(_annual_silver(spark, base_dir))
+
+
+# ------------------------------------------------------------ statistical files
+
+STAT_DATASETS = tuple(stat_files.MEASURE_POSITIONS)
+
+
+def stat_files_bronze(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the latest fetched bytes per area, dataset and run date, partitioned by
+    dataset and snapshot_date; a rerun replaces only its run dates."""
+    out = output_dir or sinks.job_output(spark, "stat_files_bronze", base_dir)
+    objects = stat_files.bronze_objects(read_table(spark, base_dir, "stat_files"))
+    sinks.write_partitions(objects, out, ["dataset", "snapshot_date"])
+    landed = spark.read.parquet(out).withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    return landed.select("dataset", "snapshot_date", "area_code", "file_id", "fetched_at", "content", "size")
+
+
+def snapshot_read(spark: SparkSession, base_dir: str, run_date=None, datasets=STAT_DATASETS,
+                  on_missing: str = "skip") -> DataFrame:
+    """One run date of the landed raw files for the requested datasets (default: the latest date)."""
+    return stat_files.snapshot_objects(stat_files_bronze(spark, base_dir), list(datasets), run_date, on_missing)
+
+
+def stat_file_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every data record of every fetched file as its list of text cells."""
+    return stat_files.stat_file_cells(read_table(spark, base_dir, "stat_files"))
+
+
+def time_order_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fetched file: do its data records run in non-decreasing date order?"""
+    return stat_files.time_order_check(read_table(spark, base_dir, "stat_files"))
+
+
+def stat_file_rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data records with invalid dates, and fetches that landed no content."""
+    return stat_files.rejected_rows(read_table(spark, base_dir, "stat_files"))
+
+
+def stat_tables_silver(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean long series from the statistical files.
+
+    Also writes one wide silver table per dataset (SQL-safe names) and the
+    rejected records beside them; missing fetches are reported there and skipped.
+    """
+    out = output_dir or sinks.job_output(spark, "stat_tables_silver", base_dir)
+    files = read_table(spark, base_dir, "stat_files")
+    for dataset in STAT_DATASETS:
+        sinks.write_partitions(stat_files.wide_silver(files, dataset), f"{out}/{dataset}", ["snapshot_date"])
+    sinks.write_partitions(stat_files.rejected_rows(files), f"{out}/_rejected", ["snapshot_date"])
+    return stat_files.stat_tables_silver(files)
+
+
+def not_null_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 23 not-null rules of the source tables: failures per rule, pass or fail."""
+    from ratecast.plans.quality import not_null_checks as checks
+    files = read_table(spark, base_dir, "stat_files")
+    tables = {"annual_indicators_silver": (_annual_silver(spark, base_dir), ["date", "indicator_id", "countryiso3code"]),
+              "rate_decisions": (read_table(spark, base_dir, "rate_decisions"), ["date", "cash_rate"])}
+    for dataset in STAT_DATASETS:
+        wide = stat_files.wide_silver(files, dataset)
+        tables[dataset] = (wide, ["date", *wide.columns[3:5]])
+    return checks(tables)
