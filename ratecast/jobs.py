@@ -16,7 +16,7 @@ from ratecast.plans import decisions as dec
 from ratecast.plans import marts
 from ratecast.plans import observations as obs
 from ratecast.plans import annual, profiles, reports, series, training
-from ratecast.sources import indicator_api, sinks, stat_files
+from ratecast.sources import html_tables, indicator_api, sdmx, sinks, stat_files
 from ratecast.sources.tables import read_table
 
 
@@ -316,3 +316,32 @@ def not_null_checks(spark: SparkSession, base_dir: str) -> DataFrame:
         wide = stat_files.wide_silver(files, dataset)
         tables[dataset] = (wide, ["date", *wide.columns[3:5]])
     return checks(tables)
+
+
+# ---------------------------------------------------------------- web pages
+
+def html_first_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row of the first table of each fetched decision page, as cell texts."""
+    return html_tables.html_first_table_rows(read_table(spark, base_dir, "decision_pages"))
+
+
+def decisions_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decision rows parsed from the first table of each fetched page."""
+    return html_tables.decisions_from_pages(read_table(spark, base_dir, "decision_pages"))
+
+
+def keyword_in_context(spark: SparkSession, base_dir: str, keyword: str = "Cash rate") -> DataFrame:
+    """Up to twenty 100-character snippets per page from each match of ``keyword``."""
+    return html_tables.keyword_in_context(read_table(spark, base_dir, "decision_pages"), keyword)
+
+
+# --------------------------------------------------------------- SDMX cubes
+
+def sdmx_observations(spark: SparkSession, base_dir: str, series_key: str | None = None) -> DataFrame:
+    """Long observations of every SDMX-JSON cube (optionally one series key)."""
+    return sdmx.sdmx_observations(read_table(spark, base_dir, "sdmx_documents"), series_key)
+
+
+def sdmx_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The series and observation dimensions of every cube with their code values."""
+    return sdmx.sdmx_dimensions(read_table(spark, base_dir, "sdmx_documents"))
