@@ -8,14 +8,16 @@ left to the caller or to the publishing jobs that say so.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.ml import scoring
+from ratecast.ml import models, scoring
 from ratecast.plans import decisions as dec
 from ratecast.plans import marts
 from ratecast.plans import observations as obs
-from ratecast.plans import annual, profiles, reports, series, training
+from ratecast.plans import annual, modeling, profiles, reports, series, training
 from ratecast.sources import html_tables, indicator_api, sdmx, sinks, stat_files
 from ratecast.sources.tables import read_table, table_path
 from ratecast.streaming import feed as feed_stream
@@ -395,3 +397,113 @@ def decision_publisher(spark: SparkSession, base_dir: str, output_dir: str | Non
                                       decision_staging(spark, base_dir))
     publisher.publish(spark, plan, f"{out}/decision_table", f"{out}/topic")
     return plan
+
+
+# ---------------------------------------------------------------------- models
+
+def train_test_split(spark: SparkSession, base_dir: str, share: float = modeling.MEETING_TEST_SHARE,
+                     seed: int = 42) -> DataFrame:
+    """Seeded exact-size train/test split of the meeting training set."""
+    split = modeling.split_rows(meeting_training_set(spark, base_dir), share=share, seed=seed)
+    return split.select("area_code", "date", "split")
+
+
+def smote_oversample(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Balanced training rows: every train row plus exact-neighbour synthetic rows."""
+    split = modeling.split_rows(meeting_training_set(spark, base_dir), seed=seed)
+    return modeling.balanced_train(split, seed=seed).select(
+        "area_code", "date", "synthetic", *marts.LAG_NAMES, training.LABEL)
+
+
+def smote_approx_neighbours(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """As smote_oversample, with neighbours taken from one grid block without the exactness check."""
+    split = modeling.split_rows(meeting_training_set(spark, base_dir), seed=seed)
+    return modeling.balanced_train(split, seed=seed, exact=False).select(
+        "area_code", "date", "synthetic", *marts.LAG_NAMES, training.LABEL)
+
+
+def _meeting(spark: SparkSession, base_dir: str):
+    return modeling.meeting_comparison(meeting_training_set(spark, base_dir))
+
+
+def logistic_regression_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test-row predictions of the logistic regression."""
+    return modeling.model_predictions(_meeting(spark, base_dir)[1], "logistic_regression")
+
+
+def random_forest_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test-row predictions of the random forest."""
+    return modeling.model_predictions(_meeting(spark, base_dir)[1], "random_forest")
+
+
+def boosted_trees_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test-row predictions of the boosted trees."""
+    return modeling.model_predictions(_meeting(spark, base_dir)[1], "boosted_trees")
+
+
+def best_model_holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most accurate model's test predictions with features; outputs published."""
+    training_rows = meeting_training_set(spark, base_dir)
+    split, comp = modeling.meeting_comparison(training_rows)
+    out = sinks.job_output(spark, "meeting_models", base_dir)
+    paths = modeling.publish_meeting_outputs(spark, out, split, comp, training_rows, dt.date.today())
+    return spark.read.parquet(paths["predictions"])
+
+
+def forest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Random forest importances of the six lag features, ranked."""
+    return modeling.feature_importance(spark, _meeting(spark, base_dir)[1])
+
+
+def next_decision_forecast(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
+                           mode: str = "current") -> DataFrame:
+    """Per area, the saved winner's forecast of the next decision's direction."""
+    training_rows = meeting_training_set(spark, base_dir)
+    _, comp = modeling.meeting_comparison(training_rows)
+    path = modeling.save_model(comp.fitted[comp.winner], f"{sinks.job_output(spark, 'meeting_models', base_dir)}/model")
+    from pyspark.ml import PipelineModel
+    return modeling.forecast_next(PipelineModel.load(path), training_rows, run_date or dt.date.today(), mode)
+
+
+def model_save_reload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The winner's test predictions before saving and after reloading the model."""
+    from pyspark.ml import PipelineModel
+    split, comp = _meeting(spark, base_dir)
+    path = modeling.save_model(comp.fitted[comp.winner],
+                               f"{sinks.job_output(spark, 'meeting_models_reload', base_dir)}/model")
+    test = split.where(F.col("split") == "test")
+    keep = ["area_code", "date", training.LABEL]
+    before = models.predict(comp.fitted[comp.winner], test, keep).withColumnRenamed("predicted", "predicted_before")
+    after = models.predict(PipelineModel.load(path), test, ["area_code", "date"]).withColumnRenamed(
+        "predicted", "predicted_after")
+    joined = before.join(after, ["area_code", "date"])
+    return joined.select("area_code", "date", "predicted_before", "predicted_after",
+                         (F.col("predicted_before") == F.col("predicted_after")).alias("same"))
+
+
+def train_meeting_classifiers(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Train, compare and publish the meeting classifiers; returns the score table."""
+    training_rows = meeting_training_set(spark, base_dir)
+    split, comp = modeling.meeting_comparison(training_rows)
+    out = sinks.job_output(spark, "meeting_models", base_dir)
+    paths = modeling.publish_meeting_outputs(spark, out, split, comp, training_rows, run_date or dt.date.today())
+    return spark.read.parquet(paths["scores"])
+
+
+def annual_direction_classifier(spark: SparkSession, base_dir: str,
+                                country_name: str = annual.DEFAULT_COUNTRY) -> DataFrame:
+    """The annual winner's predictions for the held-out years."""
+    _, comp = modeling.annual_comparison(annual_training_set(spark, base_dir, country_name))
+    return modeling.model_predictions(comp, comp.winner).select(
+        "date", "actual", "predicted", F.lit(comp.winner).alias("model_name"))
+
+
+def train_annual_classifiers(spark: SparkSession, base_dir: str, country_name: str = annual.DEFAULT_COUNTRY) -> DataFrame:
+    """Train and compare the annual classifiers; publish predictions, scores and importances."""
+    split, comp = modeling.annual_comparison(annual_training_set(spark, base_dir, country_name))
+    out = sinks.job_output(spark, "annual_models", base_dir)
+    sinks.replace_table(modeling.model_predictions(comp, comp.winner).withColumn("model_name", F.lit(comp.winner)),
+                        f"{out}/predictions")
+    sinks.replace_table(comp.scores, f"{out}/scores")
+    sinks.replace_table(modeling.feature_importance(spark, comp), f"{out}/importances")
+    return spark.read.parquet(f"{out}/scores")
