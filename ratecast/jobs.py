@@ -17,7 +17,7 @@ from ratecast.ml import models, scoring
 from ratecast.plans import decisions as dec
 from ratecast.plans import marts
 from ratecast.plans import observations as obs
-from ratecast.plans import annual, modeling, profiles, reports, series, training
+from ratecast.plans import annual, modeling, profiles, release_time, reports, series, training
 from ratecast.sources import html_tables, indicator_api, sdmx, sinks, stat_files
 from ratecast.sources.tables import read_table, table_path
 from ratecast.streaming import feed as feed_stream
@@ -112,6 +112,12 @@ def decision_feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.decision_feature_mart(decision_staging(spark, base_dir), _clean_rows(spark, base_dir))
 
 
+def release_time_feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The decision mart as known on each decision day: only figures released before it."""
+    return release_time.release_time_mart(decision_staging(spark, base_dir),
+                                          read_table(spark, base_dir, "observations"))
+
+
 def gap_filled_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Left as-of decision panel with government spending gap-filled; complete rows."""
     return marts.gap_filled_panel(decision_staging(spark, base_dir), _clean_rows(spark, base_dir))
