@@ -150,3 +150,35 @@ def asof_join_many(spine: DataFrame, series: dict[str, DataFrame], by: Sequence[
     elif how != "left":
         raise ValueError("how must be 'left' or 'inner'")
     return out
+
+
+def asof_join_long(spine: DataFrame, series: DataFrame, by: Sequence[str], spine_time: str, series_time: str,
+                   name_col: str, names: Sequence[str], value_cols: Sequence[str], how: str = "left") -> DataFrame:
+    """``asof_join_many`` for series held in one long frame, told apart by ``name_col``.
+
+    The frame is scanned once: each row becomes a struct in the column of its
+    series name, and one window carries every name forward.
+    """
+    spine_cols = list(spine.columns)
+    keys_present = F.lit(True)
+    for k in by:
+        keys_present = keys_present & F.col(k).isNotNull()
+    payload = F.struct(F.col(series_time).alias(series_time), *[F.col(c) for c in value_cols])
+    right = series.where(keys_present & F.col(series_time).isNotNull() & F.col(name_col).isin(list(names))).select(
+        *[F.col(k) for k in by], F.col(series_time).alias("_t"), F.lit(_SIDE_RIGHT).alias("_side"),
+        *[F.when(F.col(name_col) == F.lit(n), payload).alias(n) for n in names])
+    left = spine.select(*[F.col(c) for c in spine_cols], F.col(spine_time).alias("_t"),
+                        F.lit(_SIDE_LEFT).alias("_side"),
+                        *[F.lit(None).cast(right.schema[n].dataType).alias(n) for n in names])
+    union = left.unionByName(right, allowMissingColumns=True)
+    w = (Window.partitionBy(*by).orderBy("_t", "_side")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = union.select(*[F.col(c) for c in spine_cols], "_side",
+                           *[F.last(n, ignorenulls=True).over(w).alias(n) for n in names])
+    out = carried.where(F.col("_side") == _SIDE_LEFT).drop("_side")
+    if how == "inner":
+        for n in names:
+            out = out.where(F.col(n).isNotNull())
+    elif how != "left":
+        raise ValueError("how must be 'left' or 'inner'")
+    return out

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions import sql_safe_name
-from ratecast.operators import asof_join_many, backward_fill, forward_fill
+from ratecast.operators import asof_join_long, backward_fill, forward_fill
 from ratecast.plans.observations import DATASET_MEASURES, LATEST_OBSERVATION_SQL
 
 # Mart features: (output name, dataset, expression over the dataset's clean
@@ -34,9 +34,10 @@ MART_COLUMNS = ("area_code", "date", "rate_change", "cash_rate",
                 *[c for f in FEATURE_NAMES for c in (f, f"{f}_lag1")])
 
 
-def _series_by_dataset(clean: DataFrame) -> dict[str, DataFrame]:
-    return {d: clean.where(F.col("dataset") == d).select("area_code", "period", "m1", "m2")
-            for d in DATASET_MEASURES}
+def _align(staged: DataFrame, clean: DataFrame, how: str) -> DataFrame:
+    """Decisions with one struct column per dataset: its latest clean row at or before the date."""
+    return asof_join_long(staged.select("area_code", "date", "rate_change", "cash_rate"), clean, ["area_code"],
+                          "date", "period", "dataset", list(DATASET_MEASURES), ["m1", "m2"], how=how)
 
 
 def add_lags(df: DataFrame, features=FEATURE_NAMES, by=("area_code",), time: str = "date") -> DataFrame:
@@ -51,8 +52,7 @@ def decision_feature_mart(staged: DataFrame, clean: DataFrame) -> DataFrame:
     A decision lacking any dataset at or before its date is dropped before lags
     are taken, so a lag is always the previous row of the mart.
     """
-    aligned = asof_join_many(staged.select("area_code", "date", "rate_change", "cash_rate"),
-                             _series_by_dataset(clean), ["area_code"], "date", "period", how="inner")
+    aligned = _align(staged, clean, "inner")
     features = aligned.select("area_code", "date", "rate_change", "cash_rate",
                               *[expr(F.col(d)).alias(name) for name, d, expr in MART_FEATURES])
     return add_lags(features).select(*MART_COLUMNS)
@@ -74,8 +74,7 @@ PANEL_COLUMNS = ("area_code", "date", "rate_change", "cash_rate", *[n for n, _,
 def gap_filled_panel(staged: DataFrame, clean: DataFrame) -> DataFrame:
     """Left as-of panel of decisions; government spending filled forwards then backwards;
     complete rows only."""
-    aligned = asof_join_many(staged.select("area_code", "date", "rate_change", "cash_rate"),
-                             _series_by_dataset(clean), ["area_code"], "date", "period", how="left")
+    aligned = _align(staged, clean, "left")
     wide = aligned.select("area_code", "date", "rate_change", "cash_rate",
                           *[F.col(d)[m].alias(n) for n, d, m in PANEL_MEASURES])
     filled = forward_fill(wide, ["area_code"], "date", "government_spending", "_ffill")

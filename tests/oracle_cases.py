@@ -36,6 +36,7 @@ CASES = {
     "classification_report": (jobs.classification_report, scoring.report_sql(training.PERSISTENCE_PREDICTIONS_SQL)),
     "predicted_vs_actual_by_year": (jobs.predicted_vs_actual_by_year,
                                     reports.predicted_vs_actual_sql(training.PERSISTENCE_PREDICTIONS_SQL)),
+    "persistence_predictions": (jobs.persistence_predictions, training.PERSISTENCE_PREDICTIONS_SQL),
     "annual_indicators_silver": (jobs.annual_indicators_silver, annual.ANNUAL_SILVER_SQL),
     "api_response_decode": (jobs.api_response_decode, annual.API_RESPONSE_DECODE_SQL),
     "indicator_page_completeness": (jobs.indicator_page_completeness, annual.PAGE_COMPLETENESS_SQL),
