@@ -35,6 +35,11 @@ CUBE_SCHEMA = T.StructType([T.StructField("data", T.StructType([
 TIME_DIMENSION = "TIME_PERIOD"
 
 
+def _first(arr):
+    """First element of an array, NULL when the array is empty or NULL."""
+    return F.try_element_at(arr, F.lit(1))
+
+
 def _parsed(docs: DataFrame) -> DataFrame:
     cube = F.from_json(F.col("body"), CUBE_SCHEMA)
     return docs.select("doc_id", "area_code", "dataflow", cube["data"].alias("d"))
@@ -43,12 +48,12 @@ def _parsed(docs: DataFrame) -> DataFrame:
 def sdmx_observations(docs: DataFrame, series_key: str | None = None) -> DataFrame:
     """Long observations: series key, the names of its key values, period and value."""
     d = _parsed(docs)
-    dims = F.col("d.structures")[0]["dimensions"]
+    dims = _first(F.col("d.structures"))["dimensions"]
     series = d.select("doc_id", "area_code", "dataflow", dims.alias("dims"),
-                      F.explode(F.col("d.dataSets")[0]["series"]).alias("series_key", "s"))
+                      F.explode(_first(F.col("d.dataSets"))["series"]).alias("series_key", "s"))
     if series_key is not None:
         series = series.where(F.col("series_key") == F.lit(series_key))
-    time_dim = F.filter(F.col("dims.observation"), lambda x: x["id"] == TIME_DIMENSION)[0]
+    time_dim = _first(F.filter(F.col("dims.observation"), lambda x: x["id"] == TIME_DIMENSION))
 
     def key_name(code, i):
         by_pos = F.filter(F.col("dims.series"), lambda x: x["keyPosition"] == i)
@@ -68,7 +73,7 @@ def sdmx_observations(docs: DataFrame, series_key: str | None = None) -> DataFra
 def sdmx_dimensions(docs: DataFrame) -> DataFrame:
     """One row per document, dimension and code value, for series and observation dimensions."""
     d = _parsed(docs)
-    dims = F.col("d.structures")[0]["dimensions"]
+    dims = _first(F.col("d.structures"))["dimensions"]
     levels = F.array(
         F.struct(F.lit("series").alias("level"), dims["series"].alias("dims")),
         F.struct(F.lit("observation").alias("level"), dims["observation"].alias("dims")))
