@@ -316,11 +316,15 @@ def stat_tables_silver(spark: SparkSession, base_dir: str, output_dir: str | Non
     rejected records beside them; missing fetches are reported there and skipped.
     """
     out = output_dir or sinks.job_output(spark, "stat_tables_silver", base_dir)
-    files = read_table(spark, base_dir, "stat_files")
+    counted, records = stat_files.parsed_counted_records(read_table(spark, base_dir, "stat_files"))
+    # Each file is parsed once; the wide tables, the rejects and the long result
+    # all read the persisted records.
+    records = records.persist()
+    clean = stat_files.clean_from_records(records).persist()
     for dataset in STAT_DATASETS:
-        sinks.write_partitions(stat_files.wide_silver(files, dataset), f"{out}/{dataset}", ["snapshot_date"])
-    sinks.write_partitions(stat_files.rejected_rows(files), f"{out}/_rejected", ["snapshot_date"])
-    return stat_files.stat_tables_silver(files)
+        sinks.write_partitions(stat_files.wide_from_clean(clean, dataset), f"{out}/{dataset}", ["snapshot_date"])
+    sinks.write_partitions(stat_files.rejects_from_records(counted, records), f"{out}/_rejected", ["snapshot_date"])
+    return stat_files.long_from_clean(clean)
 
 
 def not_null_checks(spark: SparkSession, base_dir: str) -> DataFrame:
