@@ -56,3 +56,14 @@ def html_cell_text(fragment) -> Column:
 def sql_safe_name(name: str) -> str:
     """Column name with the characters '%' and '$' replaced by '_' ("GDP_%" -> "GDP__")."""
     return re.sub(r"[%$]", "_", name)
+
+
+def sql_safe_names(names) -> list[str]:
+    """SQL-safe versions of several names; two names that collide after replacement fail."""
+    safe = [sql_safe_name(n) for n in names]
+    seen: dict[str, str] = {}
+    for original, new in zip(names, safe):
+        if new in seen and seen[new] != original:
+            raise ValueError(f"column names {seen[new]!r} and {original!r} both become {new!r}")
+        seen[new] = original
+    return safe

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.functions import epoch_ns_to_date, nan_to_null, sql_safe_name
+from ratecast.functions import epoch_ns_to_date, nan_to_null, sql_safe_name, sql_safe_names
 from ratecast.operators import first_by, guarded_pivot
 
 # The six statistical datasets and their two clean measures each, in the order
@@ -71,7 +71,7 @@ def headline_wide_panel(latest: DataFrame) -> DataFrame:
     Column names are SQL-safe ('%' and '$' become '_').  Two series of one area
     giving one measure and period fail the job.
     """
-    columns = {m: sql_safe_name(m) for m in HEADLINE_MEASURES}
+    columns = dict(zip(HEADLINE_MEASURES, sql_safe_names(HEADLINE_MEASURES)))
     return guarded_pivot(latest, ["area_code", "period"], "measure", "value", columns,
                          what="measure, area and period")
 

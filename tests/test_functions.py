@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecast.functions import (day_first_date, decode_html_entities, direction_three_way, direction_two_way,
-                                epoch_ns_to_date, month_name_date, plain_number, rate_value, sql_safe_name)
+                                epoch_ns_to_date, month_name_date, plain_number, rate_value, sql_safe_name,
+                                sql_safe_names)
 from ratecast.functions.display import percent_text
 from ratecast.functions.text import html_cell_text
 
@@ -79,3 +80,6 @@ def test_percent_text_rounds_half_even(spark):
 def test_sql_safe_names():
     assert sql_safe_name("GDP_%") == "GDP__"
     assert sql_safe_name("overall_AU$") == "overall_AU_"
+    assert sql_safe_names(["GDP_%", "bulk_AU$"]) == ["GDP__", "bulk_AU_"]
+    with pytest.raises(ValueError):
+        sql_safe_names(["rate_%", "rate_$"])
