@@ -64,6 +64,9 @@ def compare_models(train: DataFrame, test: DataFrame, keys, features, label: str
     with ThreadPoolExecutor(max_workers=len(models.MODEL_ORDER)) as pool:
         futures = {name: pool.submit(models.fit, name, prepared, seed, boosting) for name in models.MODEL_ORDER}
         fitted = {name: f.result() for name, f in futures.items()}
+    # The fitted models hold everything they need; release the cached training rows.
+    prepared.rows.unpersist()
+    prepared.source.unpersist()
     preds = []
     for name in models.MODEL_ORDER:
         p = models.predict(fitted[name], test, [*keys, label])
