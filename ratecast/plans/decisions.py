@@ -204,7 +204,7 @@ FROM per_date GROUP BY area_code
 
 
 def corrections_sql(patch) -> str:
-    """Reference SQL of ``apply_corrections`` for a literal patch list."""
+    """Expected-result SQL of ``apply_corrections`` for a literal patch list."""
     coerce = staging_sql("coerce")
     values = ", ".join(
         f"('{a}', DATE '{d}', {'NULL' if c is None else c}::DOUBLE, {'NULL' if ch is None else ch}::DOUBLE)"

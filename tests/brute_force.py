@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark jobs on small tables."""
+"""Plain-Python implementations used to check the Spark jobs on small tables."""
 
 from __future__ import annotations
 

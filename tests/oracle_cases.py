@@ -1,4 +1,4 @@
-"""Jobs paired with their reference SQL, for order-insensitive comparison in DuckDB."""
+"""Jobs paired with their expected-result SQL, for order-insensitive comparison in DuckDB."""
 
 from ratecast import jobs
 from ratecast.ml import scoring

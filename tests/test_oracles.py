@@ -1,4 +1,4 @@
-"""Every job that has reference SQL matches it in DuckDB, on the small and the odd tables."""
+"""Every job that has expected-result SQL matches it in DuckDB, on the small and the odd tables."""
 
 import pytest
 
@@ -15,6 +15,6 @@ def connections():
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, connections, name, folder):
+def test_job_matches_expected_sql(spark, connections, name, folder):
     job, sql = CASES[name]
     assert_same(job(spark, data_dir(folder)), connections[folder], sql)
