@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ratecast.llm.frames import map_rows, saved
 
 # The model is fitted on so many labelled documents at most; more would not fit the driver.
-TRAINING_ROWS = 10_000
-FEATURES = 4096
+TRAINING_ROWS = 5_000
+FEATURES = 2048
 MIN_DOCUMENTS = 5
 STEMS = (4, 5, 6, 7)
 
@@ -52,8 +52,8 @@ class SeverityModel:
         return 1 / (1 + np.exp(-np.clip(self.score(text) - np.array(self.thresholds), -500, 500)))
 
 
-def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float = 0.05,
-                penalty: float = 0.002) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float = 0.1,
+                penalty: float = 0.0001) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that maximise the likelihood of ``grades``, by gradient steps (Adam).
 
     Gaps between thresholds are exponentials of free parameters, so they stay in order.
@@ -68,7 +68,7 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float
         weights, raw = theta[:x.shape[1]], theta[x.shape[1]:]
         gaps = np.exp(raw[1:])
         cuts = raw[0] + np.concatenate([[0.0], np.cumsum(gaps)])
-        above = 1 / (1 + np.exp(-np.clip((x @ weights)[:, None] - cuts, -30, 30)))
+        above = 1 / (1 + np.exp(-np.clip((x @ weights.astype(x.dtype))[:, None] - cuts, -30, 30)))
         edges = np.hstack([np.ones((len(x), 1)), above, np.zeros((len(x), 1))])
         slope = edges * (1 - edges)
         likely = np.maximum(edges[rows, grades] - edges[rows, grades + 1], eps)
@@ -77,7 +77,7 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float
         by_cut[rows, grades] += slope[rows, grades] / likely
         by_cut[rows, grades + 1] -= slope[rows, grades + 1] / likely
         by_cut = by_cut[:, 1:-1].mean(axis=0)
-        gradient = np.concatenate([x.T @ by_score / len(x) + penalty * weights, [by_cut.sum()],
+        gradient = np.concatenate([by_score.astype(x.dtype) @ x / len(x) + penalty * weights, [by_cut.sum()],
                                    [by_cut[k:].sum() * gaps[k - 1] for k in range(1, levels)]])
         moment = 0.9 * moment + 0.1 * gradient
         spread = 0.999 * spread + 0.001 * gradient ** 2
@@ -90,8 +90,8 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id
           text_column: str = "text", label_column: str = "toxic") -> SeverityModel:
     """Fits the model on up to ``rows`` labelled documents, chosen by a hash of their id.
 
-    Labels say toxic or not.  A toxic text is of grade 2 if its share of words that mark
-    toxic texts is above the median of toxic texts, else of grade 1.  NULL labels and
+    Labels say toxic or not.  A toxic text is of grade 2 if it has more features that mark
+    toxic texts than the median of toxic texts, else of grade 1.  NULL labels and
     labels without a document are left out; without any labels all texts score alike.
     """
     chosen = (labels.where(f"`{label_column}` is not null and `{id_column}` is not null")
@@ -101,9 +101,9 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id
 
     def count(text: str | None) -> tuple:
         counts = text_features(text)
-        return list(counts), list(counts.values()), len(set((text or "").lower().split()))
+        return list(counts), list(counts.values())
 
-    counted = saved(map_rows(sample, [text_column], count, "features array<string>, n array<int>, words int",
+    counted = saved(map_rows(sample, [text_column], count, "features array<string>, n array<int>",
                              keep=["_label"]).withColumn("_row", F.monotonically_increasing_id()), "severity_sample")
     sizes = {r["_label"]: r["count"] for r in counted.groupBy("_label").count().collect()}
     toxic, clean = sum(n for v, n in sizes.items() if v), sizes.get(0, 0)
@@ -118,12 +118,12 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id
     column = {r["feature"]: (i, r["z"]) for i, r in enumerate(vocabulary.collect())}
     marks = {f for f, (_, z) in column.items() if z > 4}
 
-    def kept(features: list[str], n: list[int], words: int) -> tuple:
+    def kept(features: list[str], n: list[int]) -> tuple:
         known = [(column[f][0], k) for f, k in zip(features, n, strict=True) if f in column]
         return ([i for i, _ in known], [k for _, k in known],
-                sum(k for f, k in zip(features, n, strict=True) if f in marks) / max(1, words))
+                sum(k for f, k in zip(features, n, strict=True) if f in marks))
 
-    found = map_rows(counted, ["features", "n", "words"], kept, "at array<int>, k array<int>, marked double",
+    found = map_rows(counted, ["features", "n"], kept, "at array<int>, k array<int>, marked int",
                      keep=["_label", "_row"]).orderBy("_row").collect()
     x = np.zeros((len(found), len(column)), dtype=np.float32)
     for row, r in enumerate(found):
