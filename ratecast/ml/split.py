@@ -1,10 +1,8 @@
 """Seeded train/test split of exact size that ignores partitioning and row order.
 
 Each row gets a 64-bit hash of the seed and its key columns; the ``ceil(N * share)``
-rows with the smallest (hash, key) are the test set.  The k-th smallest value is
-found without a global sort or a single-task window: a sketch brackets rank k,
-rows below the bracket are test outright, and only the rows inside the narrow
-bracket are ranked exactly.
+rows with the smallest (hash, key) are the test set.  The k-th smallest hash is found by
+counting, without a global sort, and each row is compared with it.
 """
 
 from __future__ import annotations
@@ -15,43 +13,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 10_000
 
+def flag_smallest(df: DataFrame, order: Sequence[Column], k: int, n: int, flag: str) -> DataFrame:
+    """Add boolean ``flag``: true for exactly the ``k`` rows smallest under ``order``.
 
-def flag_smallest(df: DataFrame, order: Sequence[Column], k: int, n: int, flag: str,
-                  group: str | None = None) -> DataFrame:
-    """Add boolean ``flag``: true for the ``k`` rows smallest under ``order``.
-
-    ``order[0]`` must be numeric (a hash); later terms break ties.  ``n`` is the
-    row count.  Only rows whose first order term falls in a bracket of about
-    ``8 n / SKETCH_ACCURACY`` rows around rank k are ranked in one window.
+    ``order[0]`` must be a 64-bit hash; later terms break ties.  ``n`` is the row count.
+    Counts by the hash's leading 16 bits, then of the hashes that share them, give the
+    k-th smallest hash: 65,536 rows at most, then n / 65,536.  Rows are marked by comparing
+    with it.  Only rows with that very hash, copies of one key, are ranked among themselves.
     """
-    if k <= 0:
-        return df.withColumn(flag, F.lit(False))
-    if k >= n:
-        return df.withColumn(flag, F.lit(True))
-    first = order[0]
-    scored = df.withColumn("_o", first)
-    if n < 2 * SKETCH_ACCURACY:
-        lo, hi = None, None
-    else:
-        margin = 3.0 / SKETCH_ACCURACY
-        p = k / n
-        probe = scored.agg(F.percentile_approx("_o", [max(p - margin, 0.0), min(p + margin, 1.0)],
-                                               SKETCH_ACCURACY).alias("_b")).first()["_b"]
-        lo, hi = probe[0], probe[1]
-    if lo is None:
-        w = Window.orderBy(*order)
-        return scored.withColumn(flag, F.row_number().over(w) <= k).drop("_o")
-    below = scored.where(F.col("_o") < lo).count()
-    need = k - below
-    w = Window.orderBy(*order)
-    band = (scored.where((F.col("_o") >= lo) & (F.col("_o") <= hi))
-            .withColumn("_r", F.row_number().over(w)))
-    chosen = band.where(F.col("_r") <= need).select(F.col("_o").alias("_co"), *[o.alias(f"_c{i}") for i, o in enumerate(order[1:])])
-    marked = scored.join(chosen, [F.col("_o") == F.col("_co")] + [o == F.col(f"_c{i}") for i, o in enumerate(order[1:])], "left")
-    out = marked.withColumn(flag, (F.col("_o") < lo) | F.col("_co").isNotNull())
-    return out.drop("_o", "_co", *[f"_c{i}" for i in range(len(order) - 1)])
+    if k <= 0 or k >= n:
+        return df.withColumn(flag, F.lit(k > 0))
+    scored = df.withColumn("_o", order[0])
+    lead = F.shiftright("_o", 48)
+
+    def reach(counts: dict[int, int], wanted: int) -> tuple[int, int]:
+        for value in sorted(counts):
+            if wanted <= counts[value]:
+                return value, wanted
+            wanted -= counts[value]
+        raise ValueError("fewer rows than n")
+
+    start, wanted = reach({r["_v"]: r["count"] for r in scored.groupBy(lead.alias("_v")).count().collect()}, k)
+    edge, wanted = reach({r["_o"]: r["count"] for r in scored.where(lead == start).groupBy("_o").count().collect()}, wanted)
+    clear = scored.where(F.col("_o") != edge).withColumn(flag, F.col("_o") < edge)
+    tied = scored.where(F.col("_o") == edge).withColumn(flag, F.row_number().over(Window.orderBy(*order)) <= wanted)
+    return clear.unionByName(tied).drop("_o")
 
 
 def hash_split(df: DataFrame, keys: Sequence[str], test_share: float, seed: int = 42,

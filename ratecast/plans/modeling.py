@@ -56,19 +56,19 @@ class Comparison:
 
 
 def compare_models(train: DataFrame, test: DataFrame, keys, features, label: str, seed: int = 42,
-                   boosting: dict | None = None) -> Comparison:
-    """Fit the three models on ``train``, score them on ``test`` and pick the winner."""
-    prepared = models.prepare(train, features, label)
+                   boosting: dict | None = None, names=models.MODEL_ORDER) -> Comparison:
+    """Fit the named models on ``train``, score them on ``test`` and pick the winner."""
+    prepared = models.prepare(train, features, label, seed)
     # The three fits are independent Spark jobs; running them from threads lets
     # the scheduler interleave their tasks.
-    with ThreadPoolExecutor(max_workers=len(models.MODEL_ORDER)) as pool:
-        futures = {name: pool.submit(models.fit, name, prepared, seed, boosting) for name in models.MODEL_ORDER}
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {name: pool.submit(models.fit, name, prepared, seed, boosting) for name in names}
         fitted = {name: f.result() for name, f in futures.items()}
     # The fitted models hold everything they need; release the cached training rows.
     prepared.rows.unpersist()
     prepared.source.unpersist()
     preds = []
-    for name in models.MODEL_ORDER:
+    for name in names:
         p = models.predict(fitted[name], test, [*keys, label])
         preds.append(p.select(F.lit(name).alias("model_name"), *keys, F.col(label).alias("actual"), "predicted"))
     predictions = preds[0]
@@ -77,16 +77,17 @@ def compare_models(train: DataFrame, test: DataFrame, keys, features, label: str
     predictions = predictions.persist()
     scores = scoring.classification_scores(predictions)
     acc = {r["model_name"]: r["accuracy"] for r in scores.select("model_name", "accuracy").collect()}
-    winner = max(models.MODEL_ORDER, key=lambda m: (acc.get(m, -1.0), -models.MODEL_ORDER.index(m)))
+    winner = max(names, key=lambda m: (acc.get(m, -1.0), -models.MODEL_ORDER.index(m)))
     return Comparison(fitted, predictions, scores, winner, tuple(features))
 
 
-def meeting_comparison(training: DataFrame, seed: int = 42, boosting: dict | None = None) -> tuple[DataFrame, Comparison]:
+def meeting_comparison(training: DataFrame, seed: int = 42, boosting: dict | None = None,
+                       names=models.MODEL_ORDER) -> tuple[DataFrame, Comparison]:
     """Split, balance and compare on the meeting training set; returns (split rows, comparison)."""
     split = split_rows(training, seed=seed).persist()
     train = balanced_train(split, seed=seed)
     test = split.where(F.col("split") == "test")
-    return split, compare_models(train, test, list(MEETING_KEYS), list(LAG_NAMES), LABEL, seed, boosting)
+    return split, compare_models(train, test, list(MEETING_KEYS), list(LAG_NAMES), LABEL, seed, boosting, names)
 
 
 def model_predictions(comp: Comparison, name: str) -> DataFrame:
