@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratecast.functions.text import stripped
+
 # Decision dates are written with an English month name, short or full:
 # "7 May 2024", "18 June 2024".  Neither pattern accepts the other's text.
 MONTH_NAME_PATTERNS = ("d MMM yyyy", "d MMMM yyyy")
@@ -22,13 +24,13 @@ def _col(c) -> Column:
 
 def month_name_date(text) -> Column:
     """Trimmed text as day, English month name and four-digit year; NULL when it does not parse."""
-    t = F.trim(_col(text))
+    t = stripped(_col(text))
     return F.coalesce(*[F.try_to_date(t, p) for p in MONTH_NAME_PATTERNS])
 
 
 def day_first_date(text, patterns=(DAY_FIRST_PATTERN,)) -> Column:
     """Trimmed text parsed day first (``d/M/yyyy``); NULL when invalid."""
-    t = F.trim(_col(text))
+    t = stripped(_col(text))
     return F.coalesce(*[F.try_to_date(t, p) for p in patterns])
 
 
@@ -39,7 +41,8 @@ def epoch_ns_to_date(nanos) -> Column:
     limits of a long keep their day.
     """
     ns = _col(nanos)
-    days = (ns - F.pmod(ns, F.lit(NANOS_PER_DAY))).cast("decimal(20,0)") / F.lit(NANOS_PER_DAY)
+    whole = F.call_function("div", ns, F.lit(NANOS_PER_DAY))
+    days = whole - F.when((ns < 0) & (ns % NANOS_PER_DAY != 0), 1).otherwise(0)
     return F.date_from_unix_date(days.cast("int"))
 
 

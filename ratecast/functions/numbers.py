@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratecast.functions.text import stripped
+
 # A plain signed decimal such as "-0.25", "+1", "3.", ".5"; no exponent, no NaN,
 # no thousands separator.
 PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
@@ -27,13 +29,13 @@ def nan_to_null(c) -> Column:
 
 def plain_number(text) -> Column:
     """Trimmed text read as a double when it is a plain signed decimal, else NULL."""
-    t = F.trim(_col(text))
+    t = stripped(_col(text))
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
 def signed_change(text) -> Column:
     """A change such as "+0.25": the plus sign removed, then read as a plain number."""
-    return plain_number(F.regexp_replace(F.trim(_col(text)), r"\+", ""))
+    return plain_number(F.regexp_replace(stripped(_col(text)), r"\+", ""))
 
 
 def rate_value(text, range_mode: str = "midpoint") -> Column:
@@ -44,7 +46,7 @@ def rate_value(text, range_mode: str = "midpoint") -> Column:
     """
     if range_mode not in RANGE_MODES:
         raise ValueError(f"range_mode must be one of {RANGE_MODES}")
-    t = F.regexp_replace(F.trim(_col(text)), r"\+", "")
+    t = F.regexp_replace(stripped(_col(text)), r"\+", "")
     is_range = t.rlike(RANGE_PATTERN)
     low = plain_number(F.regexp_extract(t, RANGE_PATTERN, 1))
     high = plain_number(F.regexp_extract(t, RANGE_PATTERN, 2))

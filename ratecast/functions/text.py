@@ -2,44 +2,51 @@
 
 from __future__ import annotations
 
+import json
 import re
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named HTML entities decoded natively, with their characters.  "&amp;" is decoded
-# last so that "&amp;lt;" reads as the text "&lt;".
-NAMED_ENTITIES = (
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&nbsp;", " "),
-    ("&ndash;", "–"), ("&mdash;", "—"), ("&minus;", "−"), ("&amp;", "&"),
-)
-_NUMERIC_ENTITY = r"&#([xX][0-9a-fA-F]+|[0-9]+);"
+# Every named character reference of HTML with its characters, as one constant map.
+NAMED_REFERENCES = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
+_REFERENCE = r"&(#[xX][0-9a-fA-F]+|#[0-9]+|[A-Za-z][A-Za-z0-9]*);"
+REPLACEMENT_CHARACTER = "\ufffd"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _code_point_text(ref: Column) -> Column:
-    """The character of a numeric reference body such as '8364' or 'x20AC'."""
-    is_hex = F.lower(F.substring(ref, 1, 1)) == "x"
-    code = F.when(is_hex, F.conv(F.substring(ref, 2, 16), 16, 10)).otherwise(ref).cast("long")
-    return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+def stripped(text) -> Column:
+    """The text without white space at its ends, tabs and line breaks included."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+
+
+def _referred_text(ref: Column) -> Column:
+    """What a reference such as '#8364', '#x20AC' or 'euro' stands for; unknown names stay as written.
+
+    A number that is no character gives U+FFFD.
+    """
+    is_hex = F.lower(F.substring(ref, 2, 1)) == "x"
+    digits = F.regexp_replace(ref, "^#[xX]?0*", "")
+    digits = F.when((digits == "") | (F.length(digits) > 7), "0").otherwise(digits)
+    code = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(F.conv(digits, 10, 10)).try_cast("long")
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    character = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(65)), 8, "0")), "UTF-32"))
+    named = F.try_element_at(F.from_json(F.lit(NAMED_REFERENCES), "map<string,string>"), ref)
+    return (F.when(ref.startswith("#"), F.coalesce(character, F.lit(REPLACEMENT_CHARACTER)))
+            .otherwise(F.coalesce(named, F.concat(F.lit("&"), ref, F.lit(";")))))
 
 
 def decode_html_entities(text) -> Column:
-    """Decode numeric references and the common named entities, all on the JVM."""
+    """Decode numeric and named character references once, so that "&amp;lt;" reads "&lt;"."""
     t = _col(text)
-    parts = F.split(t, _NUMERIC_ENTITY)
-    refs = F.regexp_extract_all(t, F.lit(_NUMERIC_ENTITY), 1)
-    chars = F.transform(refs, _code_point_text)
-    joined = F.array_join(
-        F.zip_with(parts, F.concat(chars, F.array(F.lit(""))), lambda p, ch: F.concat(p, F.coalesce(ch, F.lit("")))),
-        "")
-    decoded = F.when(t.rlike(_NUMERIC_ENTITY), joined).otherwise(t)
-    for entity, char in NAMED_ENTITIES:
-        decoded = F.replace(decoded, F.lit(entity), F.lit(char))
-    return decoded
+    parts = F.split(t, _REFERENCE)
+    chars = F.transform(F.regexp_extract_all(t, F.lit(_REFERENCE), 1), _referred_text)
+    joined = F.array_join(F.zip_with(parts, F.concat(chars, F.array(F.lit(""))), lambda p, ch: F.concat(p, ch)), "")
+    return F.when(t.rlike(_REFERENCE), joined).otherwise(t)
 
 
 def collapse_spaces(text) -> Column:

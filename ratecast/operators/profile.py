@@ -97,7 +97,9 @@ def approx_quartiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     """
     accuracy = max(int(round(1.0 / relative_error)), 1)
     vals = df.where(F.col(value_col).isNotNull())
-    q = F.percentile_approx(value_col, [0.25, 0.5, 0.75], accuracy)
+    # The sketch answers with rank ceil(p * n).  For the first quartile of 4, 8, ... values
+    # the next rank is nearer to p * (n - 1), so p lies a trace higher.
+    q = F.percentile_approx(value_col, [0.25 + 1e-9, 0.5, 0.75], accuracy)
     return (vals.groupBy(*group_cols).agg(F.count(value_col).alias("n"), q.alias("_q"))
             .select(*group_cols, "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
                     F.col("_q")[2].alias("q75")))
