@@ -24,6 +24,13 @@ from ratecast.streaming import feed as feed_stream
 from ratecast.streaming import publisher
 
 
+def _published(spark: SparkSession, base_dir: str, job: str, rows: DataFrame) -> DataFrame:
+    """The job's result table, replaced with ``rows`` and read back."""
+    path = f"{sinks.job_output(spark, job, base_dir)}/table"
+    sinks.replace_table(rows, path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- observations
 
 def latest_observation_per_period(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,6 +38,11 @@ def latest_observation_per_period(spark: SparkSession, base_dir: str) -> DataFra
     return obs.latest_observation_per_period(read_table(spark, base_dir, "observations"))
 
 
+def measure_vintage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dataset and snapshot: series periods loaded, new and revised, and the size of revisions."""
+    return obs.measure_vintage_report(read_table(spark, base_dir, "observations"))
+
+
 def _headline_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     # A series keeps one measure, so selecting headline measures before resolving
     # versions is exact; the filter reaches the Parquet scan and skips component series.
@@ -55,17 +67,13 @@ def decision_staging(spark: SparkSession, base_dir: str, range_mode: str = "midp
 
 
 def decision_sentinel_purge(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
-    """Delete the sentinel test rows from the loaded decision table.
+    """The loaded decision table without its sentinel test rows.
 
-    The table lives as versions below ``table_root``; the first run copies the
-    landed table in.  The purge writes a new version and repoints the table, so
-    the version being read is never overwritten.
+    Every run writes a new version below ``table_root`` from all rows landed so far and
+    then repoints the table, so the version being read is never overwritten.
     """
     root = table_root or sinks.job_output(spark, "decision_table", base_dir)
-    current = sinks.current_version(spark, root)
-    if current is None:
-        current = sinks.rewrite_version(spark, read_table(spark, base_dir, "rate_decisions"), root)
-    purged = dec.purge_sentinel_rows(spark.read.parquet(current))
+    purged = dec.purge_sentinel_rows(read_table(spark, base_dir, "rate_decisions"))
     return spark.read.parquet(sinks.rewrite_version(spark, purged, root))
 
 
@@ -89,33 +97,29 @@ def decision_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return dec.decision_duplicate_report(read_table(spark, base_dir, "rate_decisions"))
 
 
-# Manual corrections applied by default: (area_code, date, cash_rate, change).
-# A NULL keeps the staged value.  These restate early range-valued decisions of
-# the largest nation as single rates.
-DEFAULT_CORRECTIONS = (
-    ("NRL", "1990-01-23", 17.75, -0.50),
-    ("NRL", "1990-02-15", 17.25, -0.50),
-    ("NRL", "1990-04-04", 16.25, -1.00),
-    ("NRL", "1990-08-02", 15.00, -1.25),
-    ("NRL", "1990-10-15", 14.00, -1.00),
-    ("NRL", "1990-12-18", 13.00, -1.00),
-    ("NRL", "1991-04-04", 12.00, None),
-)
-
-
-def decision_corrections(spark: SparkSession, base_dir: str, patch=DEFAULT_CORRECTIONS) -> DataFrame:
-    """Staged decisions (ranges coerced to NULL) with keyed manual corrections applied."""
-    patch_df = spark.createDataFrame(
-        [(a, d, c, ch) for a, d, c, ch in patch],
-        "area_code string, date string, cash_rate double, change double",
-    ).selectExpr("area_code", "CAST(date AS DATE) AS date", "cash_rate", "change")
+def decision_corrections(spark: SparkSession, base_dir: str, patch=None) -> DataFrame:
+    """Staged decisions (ranges coerced to NULL) with keyed manual corrections applied.
+
+    ``patch`` lists (area_code, date, cash_rate, change).  By default decisions whose rate
+    is a range get the middle of the range.
+    """
+    if patch is None:
+        patch_df = dec.range_midpoints(read_table(spark, base_dir, "rate_decisions"))
+    else:
+        patch_df = spark.createDataFrame(list(patch), "area_code string, date string, cash_rate double, change double")
+        patch_df = patch_df.withColumn("date", F.col("date").cast("date"))
     return dec.apply_corrections(decision_staging(spark, base_dir, "coerce"), patch_df)
 
 
 # ------------------------------------------------------------------------ marts
 
 def decision_feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagship mart: each decision with six as-of indicators and their previous values."""
+    """Flagship mart: each decision with six as-of indicators and their previous values; replaces the mart table."""
+    return _published(spark, base_dir, "decision_feature_mart", decision_features(spark, base_dir))
+
+
+def decision_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of the decision feature mart, not written anywhere."""
     return marts.decision_feature_mart(decision_staging(spark, base_dir), _clean_rows(spark, base_dir))
 
 
@@ -125,9 +129,15 @@ def release_time_feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
                                           read_table(spark, base_dir, "observations"))
 
 
+def decision_surprise_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each decision with the change in every indicator since the area's previous one, as known on each day."""
+    return release_time.surprise_features(release_time_feature_mart(spark, base_dir))
+
+
 def gap_filled_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Left as-of decision panel with government spending gap-filled; complete rows."""
-    return marts.gap_filled_panel(decision_staging(spark, base_dir), _clean_rows(spark, base_dir))
+    """Left as-of decision panel with government spending gap-filled; complete rows.  Replaces the panel table."""
+    panel = marts.gap_filled_panel(decision_staging(spark, base_dir), _clean_rows(spark, base_dir))
+    return _published(spark, base_dir, "gap_filled_panel", panel)
 
 
 # ----------------------------------------------------------------------- series
@@ -154,8 +164,8 @@ def series_extent(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def asof_latest_value(spark: SparkSession, base_dir: str, measure: str = "trimmed_mean_yoy") -> DataFrame:
     """Each staged decision with the latest observation of one measure at or before it."""
-    return series.asof_latest_value(decision_staging(spark, base_dir),
-                                    latest_observation_per_period(spark, base_dir), measure)
+    rows = read_table(spark, base_dir, "observations").where(F.col("measure") == measure)
+    return series.asof_latest_value(decision_staging(spark, base_dir), obs.latest_observation_per_period(rows), measure)
 
 
 # --------------------------------------------------------------------- profiles
@@ -178,26 +188,26 @@ def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per area, the correlation matrix of the six mart features."""
-    return profiles.feature_correlation(decision_feature_mart(spark, base_dir))
+    return profiles.feature_correlation(decision_features(spark, base_dir))
 
 
 # ---------------------------------------------------------------------- reports
 
 def dashboard_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per area and indicator: latest and previous values, change and display text."""
-    return reports.dashboard_latest_values(decision_feature_mart(spark, base_dir))
+    return reports.dashboard_latest_values(decision_features(spark, base_dir))
 
 
 def chart_series_with_levels(spark: SparkSession, base_dir: str, cutoff=reports.DEFAULT_CHART_CUTOFF) -> DataFrame:
     """Long chart series of mart indicators from a cut-off date, with reference levels."""
-    return reports.chart_series_with_levels(decision_feature_mart(spark, base_dir), cutoff)
+    return reports.chart_series_with_levels(decision_features(spark, base_dir), cutoff)
 
 
 # --------------------------------------------------------------------- training
 
 def meeting_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled, complete mart rows with a per-area row id."""
-    return training.meeting_training_set(decision_feature_mart(spark, base_dir))
+    return training.meeting_training_set(decision_features(spark, base_dir))
 
 
 def persistence_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,8 +216,9 @@ def persistence_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def classification_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score table of the persistence baseline."""
-    return scoring.classification_scores(persistence_predictions(spark, base_dir))
+    """Score table of the persistence baseline, replaced on every run."""
+    scores = scoring.classification_scores(persistence_predictions(spark, base_dir))
+    return _published(spark, base_dir, "classification_scores", scores)
 
 
 def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,8 +265,9 @@ def indicator_page_completeness(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def country_annual_mart(spark: SparkSession, base_dir: str, country_name: str = annual.DEFAULT_COUNTRY) -> DataFrame:
-    """Distinct non-NULL annual observations of one country."""
-    return annual.country_annual_mart(_annual_silver(spark, base_dir), country_name)
+    """Distinct non-NULL annual observations of one country; replaces the country mart table."""
+    mart = annual.country_annual_mart(_annual_silver(spark, base_dir), country_name)
+    return _published(spark, base_dir, "country_annual_mart", mart)
 
 
 def annual_wide_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,6 +328,7 @@ def stat_tables_silver(spark: SparkSession, base_dir: str, output_dir: str | Non
     rejected records beside them; missing fetches are reported there and skipped.
     """
     out = output_dir or sinks.job_output(spark, "stat_tables_silver", base_dir)
+    stat_files_bronze(spark, base_dir, f"{out}/_raw")
     counted, records = stat_files.parsed_counted_records(read_table(spark, base_dir, "stat_files"))
     # Each file is parsed once; the wide tables, the rejects and the long result
     # all read the persisted records.
@@ -404,12 +417,11 @@ def decisions_with_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def decision_publisher(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare each area's newest page with the staged table; bootstrap or publish.
 
-    Side effects go below ``output_dir`` (default: a fresh run folder): the
-    decision table is created if absent and receives the bootstrap rows, and the
-    topic folder receives one JSON message per published row.
+    Side effects go below ``output_dir`` (default: the job's own folder): the decision
+    table is created if absent and receives the bootstrap rows, and the topic receives one
+    JSON message per published row.  A second run with the same pages adds nothing.
     """
-    from ratecast.session import work_path
-    out = output_dir or work_path(spark, "decision_publisher", sinks.run_scope(base_dir), unique=True)
+    out = output_dir or sinks.job_output(spark, "decision_publisher", base_dir)
     plan = publisher.publication_plan(read_table(spark, base_dir, "decision_pages"),
                                       decision_staging(spark, base_dir))
     publisher.publish(spark, plan, f"{out}/decision_table", f"{out}/topic")
@@ -439,23 +451,23 @@ def smote_approx_neighbours(spark: SparkSession, base_dir: str, seed: int = 42)
         "area_code", "date", "synthetic", *marts.LAG_NAMES, training.LABEL)
 
 
-def _meeting(spark: SparkSession, base_dir: str):
-    return modeling.meeting_comparison(meeting_training_set(spark, base_dir))
+def _meeting(spark: SparkSession, base_dir: str, *names: str):
+    return modeling.meeting_comparison(meeting_training_set(spark, base_dir), names=names or models.MODEL_ORDER)
 
 
 def logistic_regression_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-row predictions of the logistic regression."""
-    return modeling.model_predictions(_meeting(spark, base_dir)[1], "logistic_regression")
+    return modeling.model_predictions(_meeting(spark, base_dir, "logistic_regression")[1], "logistic_regression")
 
 
 def random_forest_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-row predictions of the random forest."""
-    return modeling.model_predictions(_meeting(spark, base_dir)[1], "random_forest")
+    return modeling.model_predictions(_meeting(spark, base_dir, "random_forest")[1], "random_forest")
 
 
 def boosted_trees_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-row predictions of the boosted trees."""
-    return modeling.model_predictions(_meeting(spark, base_dir)[1], "boosted_trees")
+    return modeling.model_predictions(_meeting(spark, base_dir, "boosted_trees")[1], "boosted_trees")
 
 
 def best_model_holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -469,17 +481,27 @@ def best_model_holdout_predictions(spark: SparkSession, base_dir: str) -> DataFr
 
 def forest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random forest importances of the six lag features, ranked."""
-    return modeling.feature_importance(spark, _meeting(spark, base_dir)[1])
+    return modeling.feature_importance(spark, _meeting(spark, base_dir, "random_forest")[1])
 
 
 def next_decision_forecast(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
                            mode: str = "current") -> DataFrame:
-    """Per area, the saved winner's forecast of the next decision's direction."""
-    training_rows = meeting_training_set(spark, base_dir)
-    _, comp = modeling.meeting_comparison(training_rows)
-    path = modeling.save_model(comp.fitted[comp.winner], f"{sinks.job_output(spark, 'meeting_models', base_dir)}/model")
+    """Per area, the saved winner's forecast of the next decision's direction; replaces the forecast table.
+
+    The models are trained and published first if no winner has been saved yet.
+    """
+    from pyspark.errors import AnalysisException
     from pyspark.ml import PipelineModel
-    return modeling.forecast_next(PipelineModel.load(path), training_rows, run_date or dt.date.today(), mode)
+    path = f"{sinks.job_output(spark, 'meeting_models', base_dir)}/model"
+    try:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        best_model_holdout_predictions(spark, base_dir)
+    forecast = modeling.forecast_next(PipelineModel.load(path), meeting_training_set(spark, base_dir),
+                                      run_date or dt.date.today(), mode)
+    return _published(spark, base_dir, "next_decision_forecast", forecast)
 
 
 def model_save_reload(spark: SparkSession, base_dir: str) -> DataFrame:

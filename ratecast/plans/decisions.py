@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratecast.functions import month_name_date, rate_value
 from ratecast.functions.numbers import RANGE_MODES
+from ratecast.functions.text import stripped
 from ratecast.operators import first_by
 
 # Decisions dated after this day are test rows (the sentinel "99 May 2099").
@@ -53,7 +54,7 @@ def stage_decisions(raw: DataFrame, range_mode: str = "midpoint",
 
 def purge_sentinel_rows(raw: DataFrame, sentinel: str = SENTINEL_DATE_TEXT) -> DataFrame:
     """Every raw row except those whose trimmed date equals the sentinel; NULL dates stay."""
-    return raw.where(~F.coalesce(F.trim(F.col("date")) == F.lit(sentinel), F.lit(False)))
+    return raw.where(~F.coalesce(stripped("date") == F.lit(sentinel), F.lit(False)))
 
 
 def range_rate_count(raw: DataFrame) -> DataFrame:
@@ -103,13 +104,19 @@ def decision_duplicate_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def range_midpoints(raw: DataFrame) -> DataFrame:
+    """Patch that gives decisions with a range as cash rate the middle of that range."""
+    midpoint = stage_decisions(raw, "midpoint").select("area_code", "date", "cash_rate")
+    unread = stage_decisions(raw, "coerce").where("cash_rate is null").select("area_code", "date")
+    return (midpoint.where("cash_rate is not null").join(unread, ["area_code", "date"], "left_semi")
+            .withColumn("change", F.lit(None).cast("double")))
+
+
 def apply_corrections(staged: DataFrame, patch: DataFrame) -> DataFrame:
     """Apply keyed corrections ``(area_code, date, cash_rate, change)`` to staged rows.
 
     A non-NULL correction replaces the value; NULL keeps it.  Patch keys without a
-    base row add nothing, and a key repeated in the patch fails the job.  The patch
-    is a hand-written list, so it is broadcast; its size is checked by the caller
-    building it from a literal list.
+    base row add nothing, and a key repeated in the patch fails the job.
     """
     counted = patch.groupBy("area_code", "date").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -123,7 +130,7 @@ def apply_corrections(staged: DataFrame, patch: DataFrame) -> DataFrame:
         F.col("_change").cast("double").alias("_change"),
         F.lit(True).alias("_hit"),
     )
-    joined = staged.join(F.broadcast(checked), ["area_code", "date"], "left")
+    joined = staged.join(checked, ["area_code", "date"], "left")
     return joined.select(
         "area_code", "date",
         F.coalesce("_change", "rate_change").alias("rate_change"),
@@ -203,14 +210,9 @@ FROM per_date GROUP BY area_code
 """
 
 
-def corrections_sql(patch) -> str:
-    """Expected-result SQL of ``apply_corrections`` for a literal patch list."""
-    coerce = staging_sql("coerce")
-    values = ", ".join(
-        f"('{a}', DATE '{d}', {'NULL' if c is None else c}::DOUBLE, {'NULL' if ch is None else ch}::DOUBLE)"
-        for a, d, c, ch in patch)
-    return f"""WITH staged AS ({coerce}),
-patch(area_code, date, cash_rate, change) AS (VALUES {values})
-SELECT s.area_code, s.date, coalesce(p.change, s.rate_change) AS rate_change,
-       coalesce(p.cash_rate, s.cash_rate) AS cash_rate, p.area_code IS NOT NULL AS patched
-FROM staged s LEFT JOIN patch p ON s.area_code = p.area_code AND s.date = p.date"""
+DECISION_CORRECTIONS_SQL = f"""
+WITH staged AS ({staging_sql("coerce")}), midpoint AS ({staging_sql("midpoint")})
+SELECT s.area_code, s.date, s.rate_change, coalesce(s.cash_rate, m.cash_rate) AS cash_rate,
+       s.cash_rate IS NULL AND m.cash_rate IS NOT NULL AS patched
+FROM staged s LEFT JOIN midpoint m ON s.area_code = m.area_code AND s.date = m.date
+"""

@@ -8,7 +8,7 @@ immune to one area holding most rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions import epoch_ns_to_date, nan_to_null, sql_safe_name, sql_safe_names
@@ -73,7 +73,28 @@ def headline_wide_panel(latest: DataFrame) -> DataFrame:
     """
     columns = dict(zip(HEADLINE_MEASURES, sql_safe_names(HEADLINE_MEASURES)))
     return guarded_pivot(latest, ["area_code", "period"], "measure", "value", columns,
-                         what="measure, area and period")
+                         what="measure, area and period", one_row=True)
+
+
+def measure_vintage_report(observations: DataFrame) -> DataFrame:
+    """What each snapshot loaded and revised, per dataset.
+
+    A version is a series period as one snapshot has it, by its latest release.  It is
+    compared with the same period in the nearest earlier snapshot; NULL to a number and
+    back is a revision without a size.  Periods after their snapshot are placeholders.
+    """
+    rows = observations.select("dataset", "area_code", "series_id", epoch_ns_to_date("period_ns").alias("period"),
+                               "snapshot_date", "released_at", "obs_id", nan_to_null("value").alias("value"))
+    versions = first_by(rows.where(F.col("period") <= F.col("snapshot_date")), [*SERIES_KEYS, "snapshot_date"],
+                        [("released_at", "desc", True), ("obs_id", "desc", True)])
+    earlier = F.lag(F.struct("value")).over(Window.partitionBy(*SERIES_KEYS).orderBy("snapshot_date"))
+    change = F.col("value") - F.col("_earlier.value")
+    revised = F.col("_earlier").isNotNull() & ~F.col("value").eqNullSafe(F.col("_earlier.value"))
+    size = F.when(revised, F.abs(change))
+    return versions.withColumn("_earlier", earlier).groupBy("dataset", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("periods"), F.count_if(F.col("_earlier").isNull()).alias("new_periods"),
+        F.count_if(revised).alias("revised"), F.count_if(F.coalesce(revised & (change > 0), F.lit(False))).alias("raised"),
+        F.avg(size).alias("mean_abs_change"), F.max(size).alias("max_abs_change"))
 
 
 LATEST_OBSERVATION_SQL = """

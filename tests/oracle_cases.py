@@ -16,7 +16,7 @@ CASES = {
     "recent_decisions": (jobs.recent_decisions, dec.RECENT_DECISIONS_SQL),
     "decision_change_counts": (jobs.decision_change_counts, dec.DECISION_CHANGE_COUNTS_SQL),
     "decision_duplicate_report": (jobs.decision_duplicate_report, dec.DECISION_DUPLICATE_REPORT_SQL),
-    "decision_corrections": (jobs.decision_corrections, dec.corrections_sql(jobs.DEFAULT_CORRECTIONS)),
+    "decision_corrections": (jobs.decision_corrections, dec.DECISION_CORRECTIONS_SQL),
     "decision_feature_mart": (jobs.decision_feature_mart, marts.DECISION_FEATURE_MART_SQL),
     "gap_filled_panel": (jobs.gap_filled_panel, marts.GAP_FILLED_PANEL_SQL),
     "release_time_feature_mart": (jobs.release_time_feature_mart, release_time.RELEASE_TIME_MART_SQL),

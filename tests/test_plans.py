@@ -21,7 +21,7 @@ def _formatted(df) -> str:
 def test_flagship_mart_plan(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        df = jobs.decision_feature_mart(spark, data_dir("sf0.001"))
+        df = jobs.decision_features(spark, data_dir("sf0.001"))
         plan = _physical(df)
         text = _formatted(df)
     finally:
