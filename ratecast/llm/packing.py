@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,13 +30,28 @@ from ratecast.llm.frames import map_rows, running_start, saved
 END_OF_DOCUMENT = 2
 # How byte-level BPE cuts text before it merges bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The matcher of that pattern runs out of stack on a million blanks; runs from this length on are cut out before.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks_file: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def _encoding(ranks_file: str, pattern: str = WORD_PATTERN) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(text: str, ranks_file: str) -> list[int]:
+    """The text's ids, without an end mark."""
+    ids, done = [], 0
+    words = _encoding(ranks_file)
+    for run in LONG_BLANK.finditer(text):
+        # The last blank of a run belongs to the word after it.
+        end = run.end() - (run.end() < len(text))
+        ids += words.encode_ordinary(text[done:run.start()])
+        ids += _encoding(ranks_file, r"\s+").encode_ordinary(text[run.start():end])
+        done = end
+    return ids + words.encode_ordinary(text[done:])
 
 
 def tokenised_pieces(documents: DataFrame, capacity: int = 1024, tokenizer_dir: str | None = None,
@@ -50,8 +66,8 @@ def tokenised_pieces(documents: DataFrame, capacity: int = 1024, tokenizer_dir:
     """
     def cut(text: str | None) -> tuple[list[dict]]:
         folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-        encoding = _encoding(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-        ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], "<u4")
+        ids = token_ids(text or "", os.path.join(folder, "byte_bpe_50k.tiktoken"))
+        ids = np.array([*ids, END_OF_DOCUMENT], "<u4")
         n = len(ids)
         bounds = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
         return ([{"piece": i, "start": a, "length": b - a, "ids": ids[a:b].tobytes()}

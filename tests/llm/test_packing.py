@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ratecast.llm.packing import completion_plan, pack, tokenised_pieces
+from ratecast.llm.packing import completion_plan, pack, token_ids, tokenised_pieces
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +28,12 @@ def test_pieces_join_to_the_tokens_of_each_document(documents, texts, encode):
         assert len(own) == -(-len(ids) // 1024) and all(p["length"] == 1024 for p in own[1:])
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 1_200_000 + "b", "\n" * 1_200_001, "x\u2003" + "\t " * 600_000 + "\n?"])
+def test_very_long_runs_of_blanks(text, encode):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    assert [*token_ids(text, ranks), 2] == encode(text)
+
+
 def test_sequences_have_no_gaps_and_hold_every_piece(documents):
     pieces = tokenised_pieces(documents, 256)
     packed = pack(pieces, 256).collect()
