@@ -134,6 +134,11 @@ def decision_surprise_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return release_time.surprise_features(release_time_feature_mart(spark, base_dir))
 
 
+def indicator_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per area and dataset: the age of the figures in use on decision days."""
+    return release_time.indicator_freshness(decision_staging(spark, base_dir), read_table(spark, base_dir, "observations"))
+
+
 def gap_filled_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Left as-of decision panel with government spending gap-filled; complete rows.  Replaces the panel table."""
     panel = marts.gap_filled_panel(decision_staging(spark, base_dir), _clean_rows(spark, base_dir))
@@ -264,6 +269,12 @@ def indicator_page_completeness(spark: SparkSession, base_dir: str) -> DataFrame
     return indicator_api.page_completeness(read_table(spark, base_dir, "indicator_pages"))
 
 
+def indicator_full_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests for every page of the nations' annual indicators that has not been landed."""
+    return indicator_api.pages_to_request(read_table(spark, base_dir, "areas"), read_table(spark, base_dir, "indicator_pages"),
+                                          list(annual.INDICATOR_COLUMNS))
+
+
 def country_annual_mart(spark: SparkSession, base_dir: str, country_name: str = annual.DEFAULT_COUNTRY) -> DataFrame:
     """Distinct non-NULL annual observations of one country; replaces the country mart table."""
     mart = annual.country_annual_mart(_annual_silver(spark, base_dir), country_name)
@@ -340,6 +351,14 @@ def stat_tables_silver(spark: SparkSession, base_dir: str, output_dir: str | Non
     return stat_files.long_from_clean(clean)
 
 
+def stat_refresh_audit(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh the statistical tables and account for every file and data record on the way."""
+    out = output_dir or sinks.job_output(spark, "stat_refresh_audit", base_dir)
+    stat_tables_silver(spark, base_dir, out)
+    landed = spark.read.parquet(f"{out}/_raw").withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    return stat_files.refresh_audit(read_table(spark, base_dir, "stat_files"), landed)
+
+
 def not_null_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 23 not-null rules of the source tables: failures per rule, pass or fail."""
     from ratecast.plans.quality import not_null_checks as checks
@@ -425,7 +444,30 @@ def decision_publisher(spark: SparkSession, base_dir: str, output_dir: str | Non
     plan = publisher.publication_plan(read_table(spark, base_dir, "decision_pages"),
                                       decision_staging(spark, base_dir))
     publisher.publish(spark, plan, f"{out}/decision_table", f"{out}/topic")
-    return plan
+    return plan.drop("fetched_at")
+
+
+def live_decision_mart(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The decision mart over loaded, bootstrapped and streamed decisions together; replaces its table.
+
+    New decisions on the pages are published first, and their messages are consumed like those
+    of the feed.  A second run over the same tables publishes and loads nothing.
+    """
+    out = output_dir or sinks.job_output(spark, "live_decision_mart", base_dir)
+    decision_publisher(spark, base_dir, out)
+    accepted, _ = feed_stream.ingest(spark, f"{out}/topic", f"{out}/consumer", dedup=True)
+    rows = feed_stream.loaded_with_feed(read_table(spark, base_dir, "rate_decisions"),
+                                        decision_feed_dedup_stream(spark, base_dir))
+    rows = feed_stream.loaded_with_feed(rows, feed_stream.read_output(spark, accepted, feed_stream.ACCEPTED_COLUMNS))
+    rows = rows.unionByName(spark.read.schema(publisher.DECISION_TABLE_SCHEMA).parquet(f"{out}/decision_table"))
+    mart = marts.decision_feature_mart(dec.stage_decisions(rows), _clean_rows(spark, base_dir))
+    sinks.replace_table(mart, f"{out}/mart")
+    return spark.read.parquet(f"{out}/mart")
+
+
+def decision_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decisions that the newest official pages and the stored and streamed ones do not agree on."""
+    return dec.reconcile(decisions_from_pages(spark, base_dir), decisions_with_feed(spark, base_dir))
 
 
 # ---------------------------------------------------------------------- models

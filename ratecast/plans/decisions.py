@@ -104,6 +104,31 @@ def decision_duplicate_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(page_rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Decisions on which each area's newest official page and the ``stored`` ones disagree.
+
+    ``page_rows`` are parsed rows of pages.  An area's page is the latest with a usable row;
+    of a date repeated on it the first row counts.  Dates after the day on which the page was
+    fetched count on neither side.
+    """
+    usable = page_rows.where(F.col("date").isNotNull() & (F.col("date") <= F.lit(LAST_VALID_DECISION_DATE)))
+    newest = first_by(usable.select("area_code", "fetched_at", "page_id"), ["area_code"],
+                      [("fetched_at", "desc", True), ("page_id", "desc", True)])
+    fetched_on = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86_400).cast("int"))
+    newest = newest.select("area_code", "page_id", fetched_on.alias("_day"))
+    values = ("rate_change", "cash_rate")
+    official = first_by(usable.join(newest, ["area_code", "page_id"]).where("date <= _day")
+                        .select("area_code", "date", "row_no", *values), ["area_code", "date"], [("row_no", "asc", True)])
+    official = official.select("area_code", "date", F.lit(True).alias("_page"), *(F.col(v).alias(f"page_{v}") for v in values))
+    known = stored.join(newest, "area_code").where("date <= _day").select(
+        "area_code", "date", F.lit(True).alias("_stored"), *(F.col(v).alias(f"stored_{v}") for v in values))
+    same = [F.col(f"page_{v}").eqNullSafe(F.col(f"stored_{v}")) for v in values]
+    status = (F.when(F.col("_stored").isNull(), "missing").when(F.col("_page").isNull(), "unexpected")
+              .when(~(same[0] & same[1]), "different"))
+    return (official.join(known, ["area_code", "date"], "full").withColumn("status", status).where("status is not null")
+            .select("area_code", "date", "status", *(f"{side}_{v}" for v in values for side in ("page", "stored"))))
+
+
 def range_midpoints(raw: DataFrame) -> DataFrame:
     """Patch that gives decisions with a range as cash rate the middle of that range."""
     midpoint = stage_decisions(raw, "midpoint").select("area_code", "date", "cash_rate")
