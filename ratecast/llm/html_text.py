@@ -31,24 +31,28 @@ ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|ban
 # Elements that end when a new one like them begins.
 SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Elements nested deeper than this count as siblings, as in browsers.
+MAX_DEPTH = 256
 HOLDERS = {"html", "body", "main", "article", "section", "div", "ul", "ol", "dl", "table", "td", "blockquote"}
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, path) of each block; ``path`` has the numbers of the elements around it."""
+    """Collects (text, tags, holder) of each block; ``holder`` is the number of the element around it, 0 if none."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, whether its text is left out
+        self.lines: list[tuple[str, int, int]] = []
+        # Tag, number of the holder, whether the text is left out, whether an article is around it.
+        self.open: list[tuple[str, int, bool, bool]] = []
+        self.parents = [0]  # for each holder, the one around it
+        self.articles: set[int] = set()
         self.parts: list[str] = []
-        self.tags = self.seen = 0
+        self.tags = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            path = tuple(n for tag, n, _ in self.open if tag in HOLDERS)
-            self.lines.append((text, self.tags, path))
+            self.lines.append((text, self.tags, self.open[-1][1] if self.open else 0))
         if text or self.tags > 50:
             self.tags = 0
         self.parts = []
@@ -74,13 +78,18 @@ class _Lines(HTMLParser):
                     self._close(at)
                     break
         given = {k: v or "" for k, v in attrs}
-        inside_article = any(t in ("article", "main") for t, _, _ in self.open)
-        skip = (bool(self.open) and self.open[-1][2] or tag in ASIDE or tag == "header" and not inside_article
+        _, holder, skipped, inside_article = self.open[-1] if self.open else ("", 0, False, False)
+        skip = (skipped or tag in ASIDE or tag == "header" and not inside_article
                 or "hidden" in given or given.get("aria-hidden") == "true" or given.get("role") in ASIDE_ROLES
                 or tag not in ("html", "body", "article", "main")
                 and bool(ASIDE_NAMES.search(f"{given.get('class', '')} {given.get('id', '')}")))
-        self.seen += 1
-        self.open.append((tag, self.seen, skip))
+        if tag in HOLDERS:
+            self.parents.append(holder)
+            holder = len(self.parents) - 1
+            if tag in ("article", "main"):
+                self.articles.add(holder)
+        self._close(MAX_DEPTH - 1)
+        self.open.append((tag, holder, skip, inside_article or tag in ("article", "main")))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -119,14 +128,24 @@ def main_text(html: str | None) -> str:
         return ""
     ratios = _smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in page.lines]))
     region = ratios >= min(ratios.std(), ratios.max())
-    held: dict[int, int] = {}
-    for (text, _, path), inside in zip(page.lines, region, strict=True):
-        for number in path if inside else ():
-            held[number] = held.get(number, 0) + len(text)
-    # The innermost element with nearly all of the region's text; numbers grow with depth.
-    most = max(held.values(), default=0)
-    holder = max((number for number, size in held.items() if size >= 0.9 * most), default=None)
-    return "\n\n".join(text for text, _, path in page.lines if holder is None or holder in path)
+    # Text of the region in each element; numbers grow with depth, so inner ones are added to outer ones first.
+    held = [0] * len(page.parents)
+    for (text, _, number), inside in zip(page.lines, region, strict=True):
+        held[number] += len(text) if inside else 0
+    for number in range(len(held) - 1, 0, -1):
+        held[page.parents[number]] += held[number]
+    # The innermost element with nearly all of the region's text, and all elements in it.
+    most = max(held[1:], default=0)
+    holder = max((n for n in range(1, len(held)) if most and held[n] >= 0.9 * most), default=0)
+    # The headline and lead of an article may lie outside the element with its body.
+    article = holder
+    while article and article not in page.articles:
+        article = page.parents[article]
+    holder = article or holder
+    chosen = [not holder]
+    for number in range(1, len(held)):
+        chosen.append(number == holder or chosen[page.parents[number]])
+    return "\n\n".join(text for text, _, number in page.lines if chosen[number])
 
 
 def page_texts(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_column: str = "html") -> DataFrame:

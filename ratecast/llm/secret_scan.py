@@ -33,14 +33,16 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "sec
 ABOUT = {"public", "path", "file", "url", "uri", "name", "type", "length", "len", "id", "field", "header", "prompt",
          "hint", "label", "policy", "count", "limit", "expiry", "ttl", "max", "min", "tokenizer"}
 PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|redacted|dummy|your[-_ ]|^x+$|^\*+$|^(.)\1*$|^<.*>$"
-                         r"|[$%]?\{.*\}|^(?:none|null|true|false|undefined|required|optional)$")
+                         r"|\{[^{}]*\}|^(?:none|null|true|false|undefined|required|optional)$")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # A name, perhaps quoted, an assignment sign, and what is assigned up to the end of the expression.
 PAIR = re.compile(r"""(?<![\w$.-])["']?([A-Za-z_$][\w$.-]*+)["']?(?:\x20*:\x20*[A-Za-z][\w.]*+(?=\x20*=[^=]))?"""
                   r"""\x20*(?::=|=>|=(?!=)|:(?![:/]))\x20*(?=[\w"'$])""")
-TERM = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([\w$][\w$.+/=@!#%^&*~-]*)""")
+TERM = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([\w$][\w$.+/@!#%^*~-]*+=*)""")
 PLUS = re.compile(r"\x20*[+.]?\x20*(?=[\"'])|\x20*\+\x20*")
 THRESHOLD = 0.5
+# Constants that add up to more characters than this are texts, and are not followed further.
+LONGEST_CONSTANT = 2000
 
 
 class Span(NamedTuple):
@@ -90,12 +92,13 @@ def _literals(text: str) -> set[tuple[int, int]]:
                     if not joint or not joint[0].strip():
                         break
                     at = joint.end()
-                held[pair[1]] = values
+                values = list(dict.fromkeys(v for v in values if v[1] > v[0]))
+                held[pair[1]] = values if sum(b - a for a, b, _ in values) <= LONGEST_CONSTANT else []
                 weight = _name_score(pair[1])
                 if weight and values:
                     whole = "".join(text[a:b] for a, b, _ in values)
                     if weight * _literal_score(whole, any(q for *_, q in values)) >= THRESHOLD:
-                        found.update((a, b) for a, b, _ in values if b > a)
+                        found.update((a, b) for a, b, _ in values)
         offset += len(line) + 1
     return found
 
