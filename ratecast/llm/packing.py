@@ -31,7 +31,8 @@ END_OF_DOCUMENT = 2
 # How byte-level BPE cuts text before it merges bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The matcher of that pattern runs out of stack on a million blanks; runs from this length on are cut out before.
-LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+LONG = 100_000
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG)
 
 
 @lru_cache(maxsize=4)
@@ -45,7 +46,7 @@ def token_ids(text: str, ranks_file: str) -> list[int]:
     """The text's ids, without an end mark."""
     ids, done = [], 0
     words = _encoding(ranks_file)
-    for run in LONG_BLANK.finditer(text):
+    for run in LONG_BLANK.finditer(text) if len(text) >= LONG else ():
         # The last blank of a run belongs to the word after it.
         end = run.end() - (run.end() < len(text))
         ids += words.encode_ordinary(text[done:run.start()])
