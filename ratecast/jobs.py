@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,11 @@ from ratecast.ml import models, scoring
 from ratecast.plans import decisions as dec
 from ratecast.plans import marts
 from ratecast.plans import observations as obs
-from ratecast.plans import annual, modeling, profiles, release_time, reports, series, training
+from ratecast.plans import annual, modeling, profiles, quality, release_time, reports, series, training
 from ratecast.sources import html_tables, indicator_api, sdmx, sinks, stat_files
 from ratecast.sources.tables import read_table, table_path
 from ratecast.streaming import feed as feed_stream
-from ratecast.streaming import publisher
+from ratecast.streaming import forecasts, publisher
 
 
 def _published(spark: SparkSession, base_dir: str, job: str, rows: DataFrame) -> DataFrame:
@@ -361,14 +363,15 @@ def stat_refresh_audit(spark: SparkSession, base_dir: str, output_dir: str | Non
 
 def not_null_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 23 not-null rules of the source tables: failures per rule, pass or fail."""
-    from ratecast.plans.quality import not_null_checks as checks
-    files = read_table(spark, base_dir, "stat_files")
-    tables = {"annual_indicators_silver": (_annual_silver(spark, base_dir), ["date", "indicator_id", "countryiso3code"]),
-              "rate_decisions": (read_table(spark, base_dir, "rate_decisions"), ["date", "cash_rate"])}
-    for dataset in STAT_DATASETS:
-        wide = stat_files.wide_silver(files, dataset)
-        tables[dataset] = (wide, ["date", *wide.columns[3:5]])
-    return checks(tables)
+    def missing(table: str, *columns: str) -> quality.Rules:
+        return {(table, c): F.col(c).isNull() for c in columns}
+
+    wide = {(dataset, name): (F.col("dataset") == dataset) & F.col(column).isNull()
+            for dataset in STAT_DATASETS for name, column in stat_files.wide_names(dataset).items()}
+    return quality.not_null_checks([
+        (_annual_silver(spark, base_dir), missing("annual_indicators_silver", "date", "indicator_id", "countryiso3code")),
+        (read_table(spark, base_dir, "rate_decisions"), missing("rate_decisions", "date", "cash_rate")),
+        (stat_files.clean_records(read_table(spark, base_dir, "stat_files")), wide)])
 
 
 # ---------------------------------------------------------------- web pages
@@ -532,8 +535,12 @@ def next_decision_forecast(spark: SparkSession, base_dir: str, run_date: dt.date
 
     The models are trained and published first if no winner has been saved yet.
     """
-    from pyspark.errors import AnalysisException
-    from pyspark.ml import PipelineModel
+    forecast = modeling.forecast_next(_saved_winner(spark, base_dir), meeting_training_set(spark, base_dir),
+                                      run_date or dt.date.today(), mode)
+    return _published(spark, base_dir, "next_decision_forecast", forecast)
+
+
+def _saved_winner(spark: SparkSession, base_dir: str) -> PipelineModel:
     path = f"{sinks.job_output(spark, 'meeting_models', base_dir)}/model"
     try:
         spark.read.text(f"{path}/metadata")
@@ -541,14 +548,38 @@ def next_decision_forecast(spark: SparkSession, base_dir: str, run_date: dt.date
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         best_model_holdout_predictions(spark, base_dir)
-    forecast = modeling.forecast_next(PipelineModel.load(path), meeting_training_set(spark, base_dir),
-                                      run_date or dt.date.today(), mode)
-    return _published(spark, base_dir, "next_decision_forecast", forecast)
+    return PipelineModel.load(path)
+
+
+def decision_stream_forecast(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each decision that arrives by message, the forecast of the area's next one from that day's indicators.
+
+    Uses the saved winner like ``next_decision_forecast``.  The figures are read anew for every
+    batch of messages; decisions for which one is missing give no row.
+    """
+    model, names = _saved_winner(spark, base_dir), marts.FEATURE_NAMES
+
+    def forecast(decisions: DataFrame) -> DataFrame:
+        known = marts.decision_indicators(decisions, _clean_rows(spark, base_dir)).dropna(subset=list(names))
+        return modeling.directions_after(model, known)
+
+    schema = f"area_code string, date date, {', '.join(f'{f} double' for f in names)}, predicted_direction string"
+    return forecasts.score_new_decisions(spark, table_path(base_dir, "decision_feed"),
+                                         output_dir or sinks.job_output(spark, "decision_stream_forecast", base_dir),
+                                         forecast, schema)
+
+
+def walk_forward_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every year's decisions as a model trained on earlier years alone would have predicted them.
+
+    Features hold only figures released before each decision.  Replaces the backtest table.
+    """
+    rows = training.meeting_training_set(release_time_feature_mart(spark, base_dir))
+    return _published(spark, base_dir, "walk_forward_backtest", modeling.walk_forward_backtest(rows))
 
 
 def model_save_reload(spark: SparkSession, base_dir: str) -> DataFrame:
     """The winner's test predictions before saving and after reloading the model."""
-    from pyspark.ml import PipelineModel
     split, comp = _meeting(spark, base_dir)
     path = modeling.save_model(comp.fitted[comp.winner],
                                f"{sinks.job_output(spark, 'meeting_models_reload', base_dir)}/model")
@@ -583,13 +614,24 @@ def train_annual_classifiers(spark: SparkSession, base_dir: str, country_name: s
     """Train and compare the annual classifiers; publish predictions, scores and importances."""
     split, comp = modeling.annual_comparison(annual_training_set(spark, base_dir, country_name))
     out = sinks.job_output(spark, "annual_models", base_dir)
-    sinks.replace_table(modeling.model_predictions(comp, comp.winner).withColumn("model_name", F.lit(comp.winner)),
-                        f"{out}/predictions")
+    features = split.select("date", *modeling.ANNUAL_FEATURES)
+    sinks.replace_table(features.join(modeling.model_predictions(comp, comp.winner), "date")
+                        .withColumn("model_name", F.lit(comp.winner)), f"{out}/predictions")
     sinks.replace_table(comp.scores, f"{out}/scores")
     sinks.replace_table(modeling.feature_importance(spark, comp), f"{out}/importances")
     return spark.read.parquet(f"{out}/scores")
 
 
+def pooled_annual_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One model for the annual rows of all countries: its held-out predictions beside the rows it learnt from.
+
+    The test rows replace the predictions table.
+    """
+    rows = modeling.pooled_annual_predictions(annual.pooled_training_set(annual_wide_panel(spark, base_dir)))
+    tested = _published(spark, base_dir, "pooled_annual_predictions", rows.where(F.col("split") == "test"))
+    return rows.where(F.col("split") == "train").unionByName(tested)
+
+
 # --------------------------------------------------------------------- refresh
 
 def scheduled_refresh(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:

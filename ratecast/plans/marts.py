@@ -52,10 +52,13 @@ def decision_feature_mart(staged: DataFrame, clean: DataFrame) -> DataFrame:
     A decision lacking any dataset at or before its date is dropped before lags
     are taken, so a lag is always the previous row of the mart.
     """
-    aligned = _align(staged, clean, "inner")
-    features = aligned.select("area_code", "date", "rate_change", "cash_rate",
-                              *[expr(F.col(d)).alias(name) for name, d, expr in MART_FEATURES])
-    return add_lags(features).select(*MART_COLUMNS)
+    return add_lags(decision_indicators(staged, clean)).select(*MART_COLUMNS)
+
+
+def decision_indicators(staged: DataFrame, clean: DataFrame) -> DataFrame:
+    """Decisions with the six as-of features; those lacking a dataset at or before their date are dropped."""
+    return _align(staged, clean, "inner").select("area_code", "date", "rate_change", "cash_rate",
+                                                 *[expr(F.col(d)).alias(name) for name, d, expr in MART_FEATURES])
 
 
 # Gap-filled panel columns: (output name, dataset, clean measure position).

@@ -13,10 +13,12 @@ oversampling.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from ratecast.ml.smote import smote
 from ratecast.ml.split import hash_split
 from ratecast.plans.marts import FEATURE_NAMES, LAG_NAMES
 from ratecast.plans.training import LABEL
+from ratecast.session import checkpoint_root
 from ratecast.sources import sinks
 
 MEETING_KEYS = ("area_code", "date")
@@ -132,14 +135,23 @@ def forecast_next(model: PipelineModel, training: DataFrame, run_date: dt.date,
     from ratecast.operators import first_by
     newest = first_by(training, ["area_code"], [("date", "desc", True)])
     if mode == "current":
-        inputs = newest.select("area_code", F.col("date").alias("based_on"),
-                               *[F.col(f).alias(l) for f, l in zip(FEATURE_NAMES, LAG_NAMES)])
+        pred = directions_after(model, newest)
     else:
-        inputs = newest.select("area_code", F.col("date").alias("based_on"), *LAG_NAMES)
-    inputs = inputs.withColumn(LABEL, F.lit("hold"))
-    pred = models.predict(model, inputs, ["area_code", "based_on"])
-    return pred.select("area_code", F.lit(run_date).cast("date").alias("date"), "based_on",
-                       F.col("predicted").alias("predicted_direction"))
+        pred = models.predict(model, newest, MEETING_KEYS).withColumnRenamed("predicted", "predicted_direction")
+    return pred.select("area_code", F.lit(run_date).cast("date").alias("date"), F.col("date").alias("based_on"),
+                       "predicted_direction")
+
+
+def directions_after(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Area, date, the six indicators and the predicted direction of the decision after each row.
+
+    The next decision will see the row's values as its lags, so they take the place of the
+    model's lag inputs.
+    """
+    kept = [*MEETING_KEYS, *FEATURE_NAMES]
+    inputs = rows.select(*kept, *[F.col(f).alias(lag) for f, lag in zip(FEATURE_NAMES, LAG_NAMES)],
+                         F.lit("hold").alias(LABEL))
+    return models.predict(model, inputs, kept).withColumnRenamed("predicted", "predicted_direction")
 
 
 def publish_meeting_outputs(spark: SparkSession, out: str, split: DataFrame, comp: Comparison,
@@ -161,3 +173,73 @@ def annual_comparison(training: DataFrame, seed: int = 42, boosting: dict | None
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     return split, compare_models(train, test, ["date"], list(ANNUAL_FEATURES), "direction", seed, boosting)
+
+
+def pooled_annual_predictions(training: DataFrame, seed: int = 42, boosting: dict | None = None) -> DataFrame:
+    """Every country's annual rows with their split and, on test rows, the winner's prediction.
+
+    If the train rows hold a single label, that label is predicted; without train rows
+    the predictions are NULL.
+    """
+    keys = ["countryiso3code", "date"]
+    split = hash_split(training, keys, ANNUAL_TEST_SHARE, seed).persist()
+    train, test = (split.where(F.col("split") == side) for side in ("train", "test"))
+    labels = [r["direction"] for r in train.select("direction").distinct().collect()]
+    if len(labels) > 1:
+        comp = compare_models(train, test, keys, list(ANNUAL_FEATURES), "direction", seed, boosting)
+        winner, predicted = comp.winner, model_predictions(comp, comp.winner).select(*keys, "predicted")
+    else:
+        label = F.lit(labels[0] if labels else None).cast("string")
+        winner, predicted = models.MODEL_ORDER[0], test.select(*keys, label.alias("predicted"))
+    return split.join(predicted, keys, "left").select(
+        *keys, "split", *ANNUAL_FEATURES, F.col("direction").alias("actual_direction"),
+        F.col("predicted").alias("predicted_direction"), F.lit(winner).alias("model_name"))
+
+
+DIRECTIONS = ("cut", "hold", "raise")
+BACKTEST_COLUMNS = "area_code string, date date, actual string, predicted string, baseline string, train_rows bigint, model_name string"
+
+
+def walk_forward_backtest(training: DataFrame) -> DataFrame:
+    """Each year's decisions predicted by a logistic regression fitted on all earlier years.
+
+    Years start once the earlier rows hold all three labels.  Rows are weighted so that the
+    labels weigh the same in every fit.  ``baseline`` is the most frequent earlier label.
+    There is one fit for each calendar year, whatever the number of rows.
+    """
+    rows = training.select(*MEETING_KEYS, *LAG_NAMES, LABEL, F.year("date").alias("_year"))
+    counts: dict[int, Counter] = {}
+    for r in rows.groupBy("_year", LABEL).count().collect():
+        counts.setdefault(r["_year"], Counter())[r[LABEL]] = r["count"]
+    size = sum(sum(c.values()) for c in counts.values())
+    checkpoint_root(training.sparkSession)
+    # In a fixed order, so that later rows do not change the sums over earlier ones.
+    rows = (rows.repartition(max(1, -(-size // models.ROWS_PER_PARTITION)), "area_code")
+            .sortWithinPartitions("date", "area_code").checkpoint())
+    assembler = VectorAssembler(inputCols=list(LAG_NAMES), outputCol="features")
+    indexer = StringIndexerModel.from_labels(list(DIRECTIONS), inputCol=LABEL, outputCol="label_idx")
+
+    def predicted(year: int, past: Counter) -> DataFrame:
+        most = max(past.values())
+        weight = F.lit(0.0)
+        for label in DIRECTIONS:
+            weight = F.when(F.col(LABEL) == label, most / past[label]).otherwise(weight)
+        earlier = rows.where(F.col("_year") < year).withColumn("_weight", weight)
+        earlier = indexer.transform(assembler.transform(earlier))
+        model = models.fit("logistic_regression",
+                           models.Prepared(assembler, indexer, earlier, most * len(DIRECTIONS), earlier), weight="_weight")
+        baseline = min(DIRECTIONS, key=lambda label: (-past[label], label))
+        return models.predict(model, rows.where(F.col("_year") == year), [*MEETING_KEYS, LABEL]).select(
+            *MEETING_KEYS, F.col(LABEL).alias("actual"), "predicted", F.lit(baseline).alias("baseline"),
+            F.lit(sum(past.values())).cast("long").alias("train_rows"), F.lit("logistic_regression").alias("model_name"))
+
+    past, years = Counter(), []
+    for year in sorted(counts):
+        if len(past) == len(DIRECTIONS):
+            years.append((year, past.copy()))
+        past.update(counts[year])
+    out = training.sparkSession.createDataFrame([], BACKTEST_COLUMNS)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for part in pool.map(lambda job: predicted(*job), years):
+            out = out.unionByName(part)
+    return out

@@ -33,8 +33,12 @@ def job_output(spark: SparkSession, job: str, base_dir: str) -> str:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
+
+    Rows of a partition are brought together first, so that it gets few files; a partition
+    that is large for one task is split between several.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 

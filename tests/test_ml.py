@@ -1,5 +1,6 @@
 """ML invariants: exact seeded splits, SMOTE geometry and balance, separable-data accuracy, persistence."""
 
+import datetime as dt
 import math
 import tempfile
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from ratecast.ml import models
 from ratecast.ml.smote import nearest_neighbours, smote
 from ratecast.ml.split import hash_split
-from ratecast.plans import modeling
+from ratecast.plans import annual, modeling
 
 FEATS = [f"f{i}" for i in range(6)]
 
@@ -131,3 +132,39 @@ def test_models_separate_clusters_and_survive_reload(spark):
     after = models.predict(PipelineModel.load(path), test, ["area_code", "date", "label"]).collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
     assert {r.predicted for r in before} <= {"cut", "hold", "raise"}
+
+
+def test_backtest_learns_from_earlier_years_only(spark):
+    rng = np.random.default_rng(7)
+    centre = {"cut": -5.0, "hold": 0.0, "raise": 5.0}
+    rows = []
+    for year in range(2001, 2006):
+        for month in range(1, 13):
+            label = "hold" if year == 2001 or month % 3 == 0 else ("cut", "raise")[month % 2]
+            rows.append((f"A{month % 2}", dt.date(year, month, 1), *(centre[label] + rng.normal(size=6)).tolist(), label))
+    schema = f"area_code string, date date, {', '.join(f'{c} double' for c in modeling.LAG_NAMES)}, {modeling.LABEL} string"
+    by_row = lambda given: {(r["area_code"], r["date"]): r for r in
+                            modeling.walk_forward_backtest(spark.createDataFrame(given, schema)).collect()}
+    found = by_row(rows)
+    # 2001 holds one label only, so 2003 is the first year with all three before it.
+    assert sorted({d.year for _, d in found}) == [2003, 2004, 2005] and len(found) == 36
+    assert {(d.year, r["train_rows"], r["baseline"]) for (_, d), r in found.items()} == {
+        (2003, 24, "hold"), (2004, 36, "hold"), (2005, 48, "hold")}
+    assert np.mean([r["actual"] == r["predicted"] for r in found.values()]) > 0.9
+    # Other labels and features in the last year leave the years before as they were.
+    changed = by_row([r if r[1].year < 2005 else (*r[:2], *[9.0] * 6, "cut") for r in rows])
+    assert all(changed[k] == r for k, r in found.items() if k[1].year < 2005)
+    assert by_row(rows[:12]) == {}
+
+
+def test_pooled_annual_rows_keep_countries_apart(spark):
+    rows = [(c, 2000 + y, rate, 1.0, 10.0 * i + y, 2.0, 3.0, 4.0)
+            for i, c in enumerate(("AAA", "BBB")) for y, rate in enumerate((5.0, 6.0, 4.0, 4.0))]
+    panel = spark.createDataFrame([*rows, ("CCC", 2000, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)], "countryiso3code string, date int, "
+                                  + ", ".join(f"{c} double" for c in annual.WIDE_COLUMNS))
+    pooled = annual.pooled_training_set(panel)
+    assert sorted((r["countryiso3code"], r["date"], r["direction"], r["cpi_lag1"]) for r in pooled.collect()) == [
+        (c, 2001 + y, d, 10.0 * i + y) for i, c in enumerate(("AAA", "BBB")) for y, d in enumerate(("up", "down", "down"))]
+    found = modeling.pooled_annual_predictions(pooled.where("direction = 'down'")).collect()
+    assert sorted((r["split"], r["predicted_direction"]) for r in found) == [("test", "down")] * 2 + [("train", None)] * 2
+    assert modeling.pooled_annual_predictions(pooled.limit(0)).count() == 0

@@ -8,10 +8,12 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ratecast import jobs
+from ratecast.plans import quality
 from ratecast.plans.observations import DATASET_MEASURES
-from ratecast.sources import html_tables, stat_files
+from ratecast.sources import html_tables, sinks, stat_files
 from tests import brute_force as bf
 from tests import brute_html as bh
 from tests.compare import data_dir
@@ -163,3 +165,20 @@ def test_sentinel_purge_rewrites_a_new_version(spark):
     versions = [d for d in os.listdir(root) if d.startswith("v-")]
     assert len(versions) == 2
     assert again.count() == out.count()
+
+
+def test_partitions_get_few_files_and_others_stay(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.range(0, 1000, 1, 16).selectExpr("id", "id % 3 AS part")
+    sinks.write_partitions(rows, path, ["part"])
+    files = [f for f in tmp_path.rglob("*.parquet") if f.is_file()]
+    assert len(files) == 3
+    sinks.write_partitions(spark.range(5).selectExpr("id", "1L AS part"), path, ["part"])
+    assert {r["part"]: r["count"] for r in spark.read.parquet(path).groupBy("part").count().collect()} == {0: 334, 1: 5, 2: 333}
+
+
+def test_failures_are_counted_per_rule(spark):
+    rows = spark.createDataFrame([("x", 1), (None, 2), (None, None)], "a string, b int")
+    rules = {("t", "a"): F.col("a").isNull(), ("u", "b"): F.col("b") > 5}
+    assert sorted(tuple(r) for r in quality.not_null_checks([(rows, rules)]).collect()) == [
+        ("t", "a", 2, False), ("u", "b", 0, True)]
