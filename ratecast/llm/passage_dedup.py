@@ -1,14 +1,20 @@
 """Removes passages that occur before, in the same or another document.
 
-Every run of consecutive sentences is hashed and the runs of all documents are joined by
-hash.  The first run of each kind, by document id and place, stays; sentences that any
-other one covers go.  Long sentences count as several, cut at commas, so that a long
-passage is always a run.
+Texts are cut into sentences, and for each sentence the shortest run of sentences with
+enough words that starts there, and the one that ends there, is hashed.  The runs of all
+documents are joined by hash.  The first run of each kind, by document id and place,
+stays; sentences that any other one covers go.
+
+Where a text is cut depends only on the words around the place.  Long sentences are cut at
+commas, and what is still long at words chosen by their hash.  So every passage of at
+least 50 words holds a run, whatever stands around it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import xxhash
 from pyspark.sql import DataFrame
@@ -16,36 +22,78 @@ from pyspark.sql import functions as F
 
 from ratecast.llm.frames import map_rows, saved
 
-RUN = 2
 MIN_WORDS = 12
-LONG_SENTENCE = 20
-SENTENCE = re.compile(r"[^\n.!?]*[\n.!?]+[\"')\]]*\s*|[^\n.!?]+$")
-CLAUSE = re.compile(r"[^,;:]*[,;:]+\s*|[^,;:]+$")
+# Sentences and clauses with this many words are cut further.
+LONG = 20
+# Of so many words in a row, at least one starts a new part of a long clause.
+WINDOW = 8
+ENDS = r"\n.!?。！？｡।॥؟۔"
+SENTENCE = re.compile(rf"[^{ENDS}]*[{ENDS}]+[\"')\]」』）]*\s*|[^{ENDS}]+$")
+CLAUSE = re.compile(r"[^,;:，、；：،؛]*[,;:，、；：،؛]+\s*|[^,;:，、；：،؛]+$")
+# Chinese and Japanese have no spaces between words; each of their characters counts as one.
+UNSPACED = r"ぁ-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U0003ffff"
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
+WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
+
+
+def _words(text: str) -> list[str]:
+    return text.split() if text.isascii() or not HAS_UNSPACED.search(text) else WORD.findall(text)
+
+
+def _parts(clause: str) -> list[str]:
+    """A clause cut before each word whose hash is the smallest of some ``WINDOW`` words in a row."""
+    found = list(WORD.finditer(clause))
+    marks = [xxhash.xxh32_intdigest(m[0]) << 32 | i for i, m in enumerate(found)]
+    chosen = {min(marks[i:i + WINDOW]) & 0xFFFFFFFF for i in range(len(marks) - WINDOW + 1)}
+    cuts = [0, *(found[i].start() for i in sorted(chosen - {0})), len(clause)]
+    return [clause[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
 def sentences(text: str | None) -> list[str]:
-    """The sentences with what follows up to the next one; together they are the text."""
+    """The sentences, long ones in parts, with what follows up to the next one; together they are the text."""
     parts = []
     for sentence in SENTENCE.findall(text or ""):
-        parts += CLAUSE.findall(sentence) if sentence.count(" ") >= LONG_SENTENCE else [sentence]
+        if len(_words(sentence)) < LONG:
+            parts.append(sentence)
+            continue
+        for clause in CLAUSE.findall(sentence):
+            parts += [clause] if len(_words(clause)) < LONG else _parts(clause)
+    if len(parts) > 1 and not parts[0].strip():
+        parts[:2] = [parts[0] + parts[1]]
     return parts
 
 
-def run_hashes(text: str | None, run: int = RUN, min_words: int = MIN_WORDS) -> list[int]:
-    """A signed 64-bit hash for the run that starts at each sentence; 0 where it has too few words.
+def runs(words: list[list[str]], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """First and next-after-last sentence of every shortest run with ``min_words``, in order of place.
+
+    A run is shortest among those that start with its first sentence, or among those
+    that end with its last one.
+    """
+    before = [0, *accumulate(map(len, words))]
+    found = set()
+    for i, sentence in enumerate(words):
+        if sentence:
+            end = bisect_left(before, before[i] + min_words)
+            start = bisect_right(before, before[i + 1] - min_words) - 1
+            found.update([(i, end)] if end <= len(words) else [])
+            found.update([(start, i + 1)] if start >= 0 else [])
+    return sorted(found)
+
+
+def run_hashes(text: str | None, min_words: int = MIN_WORDS) -> list[int]:
+    """A signed 64-bit hash for each of the text's ``runs``.
 
     White space around and between words does not matter.
     """
-    words = [s.split() for s in sentences(text)]
+    words = [_words(s) for s in sentences(text)]
     hashes = []
-    for i in range(len(words) - run + 1):
-        joined = [w for sentence in words[i:i + run] for w in sentence]
-        value = xxhash.xxh64_intdigest(" ".join(joined)) if len(joined) >= min_words else 0
+    for start, end in runs(words, min_words):
+        value = xxhash.xxh64_intdigest(" ".join([w for sentence in words[start:end] for w in sentence]))
         hashes.append(value - (value >> 63 << 64))
     return hashes
 
 
-def without_repeats(documents: DataFrame, run: int = RUN, min_words: int = MIN_WORDS, id_column: str = "doc_id",
+def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """(id, text, removed) of every document: what is left of its text and the spans that went.
 
@@ -55,20 +103,25 @@ def without_repeats(documents: DataFrame, run: int = RUN, min_words: int = MIN_W
     (NULL) a text is kept whole.
     """
     hashed = map_rows(documents.where(F.col(id_column).isNotNull()), [text_column],
-                      lambda text: (run_hashes(text, run, min_words),), "hashes array<bigint>", keep=[id_column])
-    runs = saved(hashed.select(id_column, F.posexplode("hashes").alias("place", "hash")).where("hash <> 0"), "runs")
+                      lambda text: (run_hashes(text, min_words),), "hashes array<bigint>", keep=[id_column])
+    hashes = hashed.select(id_column, F.posexplode("hashes").alias("place", "hash"))
+    # Most runs occur once. Hashing again for the join takes less than keeping them all on disk.
+    often = hashes.groupBy("hash").count().where("count > 1").select("hash")
+    shared = saved(hashes.join(often, "hash"), "runs")
     place = F.struct(id_column, "place")
-    repeated = (runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where("first <> last").select("hash", "first"))
-    later = runs.join(repeated, "hash").where(place != F.col("first"))
+    first = shared.groupBy("hash").agg(F.min(place).alias("first"))
+    later = shared.join(first, "hash").where(place != F.col("first"))
     covered = later.groupBy(id_column).agg(F.collect_set("place").alias("places"))
 
     def cut(text: str | None, places: list[int] | None) -> tuple[str | None, list[dict]]:
         if not places:
             return text, []
-        gone = {p + k for p in places for k in range(run)}
+        parts = sentences(text)
+        found = runs([_words(s) for s in parts], min_words)
+        # Rows with the same id may differ in their texts.
+        gone = {k for p in places if p < len(found) for k in range(*found[p])}
         kept, removed, at = [], [], 0
-        for i, sentence in enumerate(sentences(text)):
+        for i, sentence in enumerate(parts):
             end = at + len(sentence)
             if i not in gone:
                 kept.append(sentence)
