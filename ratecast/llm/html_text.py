@@ -2,9 +2,9 @@
 
 Parser events are turned into lines, one for each block of text, while the page streams
 by.  Lines of an article hold much text for few tags.  The ratios are smoothed over
-neighbouring lines, those above a threshold form the content region, and the element
-that holds the region gives the text: all of its lines except those of menus, adverts
-and the like, short ones included.
+neighbouring lines, and those above a threshold form the content regions.  The text is
+that of the article around them or, on pages without one, of all elements that hold a
+region: all lines except those of menus, adverts and the like, short ones included.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search",
 ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav(?:bar|igation)?|"
                          r"breadcrumbs?|footer|comments?|disqus|respond|cookies?|consent|notices?|alert|popup|modal|"
                          r"newsletter|subscri\w*|share|sharing|social|related|recommended|widget)(?:$|[\s_-])", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 # Elements that end when a new one like them begins.
 SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -46,12 +47,16 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, int, bool, bool]] = []
         self.parents = [0]  # for each holder, the one around it
         self.articles: set[int] = set()
+        self.named: set[int] = set()  # holders that their class or id puts beside the article
+        self.headings: set[int] = set()  # lines
         self.parts: list[str] = []
         self.tags = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
+            if self.open and self.open[-1][0] in HEADINGS:
+                self.headings.add(len(self.lines))
             self.lines.append((text, self.tags, self.open[-1][1] if self.open else 0))
         if text or self.tags > 50:
             self.tags = 0
@@ -79,13 +84,16 @@ class _Lines(HTMLParser):
                     break
         given = {k: v or "" for k, v in attrs}
         _, holder, skipped, inside_article = self.open[-1] if self.open else ("", 0, False, False)
+        named = (tag not in ("html", "body", "article", "main")
+                 and bool(ASIDE_NAMES.search(f"{given.get('class', '')} {given.get('id', '')}")))
         skip = (skipped or tag in ASIDE or tag == "header" and not inside_article
                 or "hidden" in given or given.get("aria-hidden") == "true" or given.get("role") in ASIDE_ROLES
-                or tag not in ("html", "body", "article", "main")
-                and bool(ASIDE_NAMES.search(f"{given.get('class', '')} {given.get('id', '')}")))
-        if tag in HOLDERS:
+                or named and tag in INLINE)
+        if tag in HOLDERS or named and not skip:
             self.parents.append(holder)
             holder = len(self.parents) - 1
+            if named:
+                self.named.add(holder)
             if tag in ("article", "main"):
                 self.articles.add(holder)
         self._close(MAX_DEPTH - 1)
@@ -118,34 +126,56 @@ def _smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return np.convolve(np.pad(values, 3, mode="edge"), weights / weights.sum(), mode="valid")
 
 
+def _summed(own: list[int], parents: list[int]) -> list[int]:
+    """Each element's value with those of all elements in it; numbers grow with depth."""
+    own = own.copy()
+    for number in range(len(own) - 1, 0, -1):
+        own[parents[number]] += own[number]
+    return own
+
+
+def _without_asides(page: _Lines) -> list[tuple[str, int, int, bool]]:
+    """(text, tags, holder, whether a heading) of the lines outside the elements that are named as asides."""
+    aside = [False]
+    for i in range(1, len(page.parents)):
+        aside.append(aside[page.parents[i]] or i in page.named)
+    lines, before = [], 0
+    for i, (text, tags, number) in enumerate(page.lines):
+        if aside[number]:
+            before = before + tags if before + tags <= 50 else 0
+        else:
+            lines.append((text, tags + before, number, i in page.headings))
+            before = 0
+    return lines
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the article, white space collapsed, joined by an empty line; "" if there are none."""
     page = _Lines()
     page.feed(html or "")
     page.close()
     page._end_line()
-    if not page.lines:
+    lines = _without_asides(page)
+    if not lines:
         return ""
-    ratios = _smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in page.lines]))
+    ratios = _smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in lines]))
     region = ratios >= min(ratios.std(), ratios.max())
-    # Text of the region in each element; numbers grow with depth, so inner ones are added to outer ones first.
-    held = [0] * len(page.parents)
-    for (text, _, number), inside in zip(page.lines, region, strict=True):
-        held[number] += len(text) if inside else 0
-    for number in range(len(held) - 1, 0, -1):
-        held[page.parents[number]] += held[number]
-    # The innermost element with nearly all of the region's text, and all elements in it.
-    most = max(held[1:], default=0)
-    holder = max((n for n in range(1, len(held)) if most and held[n] >= 0.9 * most), default=0)
-    # The headline and lead of an article may lie outside the element with its body.
-    article = holder
-    while article and article not in page.articles:
-        article = page.parents[article]
-    holder = article or holder
-    chosen = [not holder]
+    own = [0] * len(page.parents)
+    for (text, _, number, _), inside in zip(lines, region, strict=True):
+        own[number] += len(text) if inside else 0
+    held = _summed(own, page.parents)
+    # An article is whole, and so is every element with text of a region directly in it.
+    articles = {n for n in page.articles if held[n]}
+    chosen, whole = [not articles], [not articles and own[0] > 0]
     for number in range(1, len(held)):
-        chosen.append(number == holder or chosen[page.parents[number]])
-    return "\n\n".join(text for text, _, number in page.lines if chosen[number])
+        around = page.parents[number]
+        whole.append(whole[around] or number in articles or not articles and own[number] > 0)
+        chosen.append(whole[number] or not articles and held[number] > 0)
+    # Regions outside the articles stay too, and on pages without one all that is between the first heading and the last region.
+    last = int(np.flatnonzero(region)[-1])
+    first = next((i for i, line in enumerate(lines) if line[3] or region[i]), 0)
+    return "\n\n".join(text for i, (text, _, number, _) in enumerate(lines)
+                       if chosen[number] or region[i] or not articles and first <= i <= last)
 
 
 def page_texts(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_column: str = "html") -> DataFrame:
