@@ -24,10 +24,13 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 ASIDE = {"script", "style", "noscript", "template", "title", "nav", "footer", "aside", "form", "button", "select",
          "textarea", "iframe", "object", "svg", "menu", "dialog"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
-# Words in a class or id that mark an element as something beside the article.
-ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav(?:bar|igation)?|"
-                         r"breadcrumbs?|footer|comments?|disqus|respond|cookies?|consent|notices?|alert|popup|modal|"
-                         r"newsletter|subscri\w*|share|sharing|social|related|recommended|widget)(?:$|[\s_-])", re.I)
+# Classes and ids of elements beside the article, alone or with words for their place and form.
+ASIDE_NAMES = re.compile(
+    r"(?<!\S)(?:(?:site|page|main|post|article|entry|global|top|bottom|left|right|primary|secondary|cookie|social|user)[_-]+)*"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav(?:bar|igation)?|breadcrumbs?|footer|comments?|disqus|"
+    r"respond|cookies?|consent|notices?|alert|popup|modal|newsletter|subscri\w*|share|sharing|social|related|recommended|"
+    r"widget)(?:[_-]+(?:bar|box|block|buttons?|links?|list|items?|icons?|area|section|wrap(?:per)?|container|inner|content|"
+    r"form|media|menu|banner|posts?|articles?|stories|news|top|bottom|left|right|slot|unit|signup|\d+))*(?!\S)", re.I)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 # Elements that end when a new one like them begins.
 SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -84,7 +87,7 @@ class _Lines(HTMLParser):
                     break
         given = {k: v or "" for k, v in attrs}
         _, holder, skipped, inside_article = self.open[-1] if self.open else ("", 0, False, False)
-        named = (tag not in ("html", "body", "article", "main")
+        named = (tag not in HEADINGS and tag not in ("html", "body", "article", "main")
                  and bool(ASIDE_NAMES.search(f"{given.get('class', '')} {given.get('id', '')}")))
         skip = (skipped or tag in ASIDE or tag == "header" and not inside_article
                 or "hidden" in given or given.get("aria-hidden") == "true" or given.get("role") in ASIDE_ROLES
@@ -135,10 +138,20 @@ def _summed(own: list[int], parents: list[int]) -> list[int]:
 
 
 def _without_asides(page: _Lines) -> list[tuple[str, int, int, bool]]:
-    """(text, tags, holder, whether a heading) of the lines outside the elements that are named as asides."""
+    """(text, tags, holder, whether a heading) of the lines outside the elements that are named as asides.
+
+    A name does not count if the element holds most of the page's text and no article is beside it.
+    """
+    own = [0] * len(page.parents)
+    for text, _, number in page.lines:
+        own[number] += len(text)
+    held = _summed(own, page.parents)
+    sizes = _summed([1] * len(own), page.parents)
     aside = [False]
-    for i in range(1, len(page.parents)):
-        aside.append(aside[page.parents[i]] or i in page.named)
+    for i in range(1, len(own)):
+        named = i in page.named and (2 * held[i] <= held[0] or any(
+            held[a] and (a >= i + sizes[i] or a + sizes[a] <= i) for a in page.articles))
+        aside.append(aside[page.parents[i]] or named)
     lines, before = [], 0
     for i, (text, tags, number) in enumerate(page.lines):
         if aside[number]:
