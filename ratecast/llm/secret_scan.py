@@ -37,12 +37,22 @@ PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|redacted|dummy|you
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # A name, perhaps quoted, an assignment sign, and what is assigned up to the end of the expression.
 PAIR = re.compile(r"""(?<![\w$.-])["']?([A-Za-z_$][\w$.-]*+)["']?(?:\x20*:\x20*[A-Za-z][\w.]*+(?=\x20*=[^=]))?"""
-                  r"""\x20*(?::=|=>|=(?!=)|:(?![:/]))\x20*(?=[\w"'$])""")
+                  r"""\x20*(?::=|=>|=(?!=)|:(?![:/]))\x20*(?=[\w"'$`|>])""")
+# Literals of several lines: triple quotes, backticks, and key files in plain quotes.
+LINES = re.compile(r"""\"{3}(.*?)\"{3}|'{3}(.*?)'{3}|`([^`]*)`|"(-----BEGIN\x20[^"]*)"|'(-----BEGIN\x20[^']*)'""", re.DOTALL)
+# A YAML block value up to its first text, and the sign before it.
+BLOCK = re.compile(r"[|>][+\d-]*[\x20\t]*(?:\x20#[^\n]*)?\n(?:[\x20\t]*\n)*+(\x20+)(?=[^\s])")
 TERM = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([\w$][\w$.+/@!#%^*~-]*+=*)""")
 PLUS = re.compile(r"\x20*[+.]?\x20*(?=[\"'])|\x20*\+\x20*")
 THRESHOLD = 0.5
-# Constants that add up to more characters than this are texts, and are not followed further.
-LONGEST_CONSTANT = 2000
+# So many characters of a constant tell whether it looks like a secret.
+JUDGED = 2000
+
+
+class Constant(NamedTuple):
+    """What a name holds: the literals at its start and, if there are more, the constants it is made of."""
+    literals: tuple[tuple[int, int, bool], ...]
+    parts: tuple[Constant, ...] = ()
 
 
 class Span(NamedTuple):
@@ -72,33 +82,87 @@ def _literal_score(value: str, quoted: bool) -> float:
     return min(1.0, 0.2 * kinds + 0.2 * entropy)
 
 
+def _lines_literal(text: str, at: int, line_start: int) -> tuple[int, int, int] | None:
+    """Start and end of the literal of several lines at ``at``, and where the expression goes on."""
+    if text[at] in "\"'`":
+        found = LINES.match(text, at)
+        return found and (*found.span(found.lastindex), found.end())
+    found = BLOCK.match(text, at) if text[at] in "|>" else None
+    if not found:
+        return None
+    indent, end = found[1], found.end()
+    outer = text[line_start:at]
+    if len(indent) <= len(outer) - len(outer.lstrip(" ")):
+        return None
+    following = found.start(1)
+    while following < len(text):
+        stop = text.find("\n", following)
+        stop = len(text) if stop < 0 else stop
+        if text.startswith(indent, following):
+            end = stop
+        elif text[following:stop].strip():
+            break
+        following = stop + 1
+    return found.end(), end, end
+
+
+def _joined(parts: list[Constant]) -> Constant:
+    """One constant of several, which are shared and not copied if they are long."""
+    if len(parts) == 1:
+        return parts[0]
+    literals, size = {}, 0
+    for part in parts:
+        for literal in part.literals:
+            if size > JUDGED:
+                return Constant(tuple(literals), tuple(parts))
+            if literal not in literals:
+                literals[literal] = None
+                size += literal[1] - literal[0]
+    return Constant(tuple(literals), tuple(parts) if any(part.parts for part in parts) else ())
+
+
 def _literals(text: str) -> set[tuple[int, int]]:
     """Spans of literals that are assigned, directly or through other names, to sensitive names."""
-    held: dict[str, list[tuple[int, int, bool]]] = {}
-    found = set()
+    held: dict[str, Constant] = {}
+    found, reported = set(), {}
     offset = 0
     for line in text.split("\n"):
         if "=" in line or ":" in line:
             for pair in PAIR.finditer(line):
-                values, at = [], pair.end()
-                while term := TERM.match(line, at):
-                    quoted = term[3] is None
-                    group = 3 if not quoted else 1 if term[1] is not None else 2
-                    if not quoted and (known := held.get(term[3].rstrip(".;,"))):
-                        values += known
+                values, at = {}, pair.end()
+                while at < len(line):
+                    if several := _lines_literal(text, offset + at, offset):
+                        start, end, after = several
+                        value, at = Constant(((start, end, True),)), after - offset
+                    elif term := TERM.match(line, at):
+                        quoted = term[3] is None
+                        group = 3 if not quoted else 1 if term[1] is not None else 2
+                        value = None if quoted else held.get(term[3].rstrip(".;,"))
+                        start, end = offset + term.start(group), offset + term.end(group)
+                        value, at = value or Constant(((start, end, quoted),)), term.end()
                     else:
-                        values.append((offset + term.start(group), offset + term.end(group), quoted))
-                    joint = PLUS.match(line, term.end())
+                        break
+                    if value.parts or any(b > a for a, b, _ in value.literals):
+                        values[id(value)] = value
+                    joint = PLUS.match(line, at) if at <= len(line) else None
                     if not joint or not joint[0].strip():
                         break
                     at = joint.end()
-                values = list(dict.fromkeys(v for v in values if v[1] > v[0]))
-                held[pair[1]] = values if sum(b - a for a, b, _ in values) <= LONGEST_CONSTANT else []
+                if not values:
+                    held.pop(pair[1], None)
+                    continue
+                value = held[pair[1]] = _joined(list(values.values()))
                 weight = _name_score(pair[1])
-                if weight and values:
-                    whole = "".join(text[a:b] for a, b, _ in values)
-                    if weight * _literal_score(whole, any(q for *_, q in values)) >= THRESHOLD:
-                        found.update((a, b) for a, b, _ in values)
+                if weight and id(value) not in reported:
+                    whole = "".join(text[a:min(b, a + JUDGED)] for a, b, _ in value.literals)
+                    if weight * _literal_score(whole, any(q for *_, q in value.literals)) >= THRESHOLD:
+                        waiting = [value]
+                        while waiting:
+                            part = waiting.pop()
+                            if id(part) not in reported:
+                                reported[id(part)] = part
+                                found.update((a, b) for a, b, _ in part.literals)
+                                waiting += part.parts
         offset += len(line) + 1
     return found
 
