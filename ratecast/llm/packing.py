@@ -13,6 +13,7 @@ first, and gives a branch up once its waste can no longer beat the best plan so
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -42,8 +43,25 @@ def _encoding(ranks_file: str, pattern: str = WORD_PATTERN) -> tiktoken.Encoding
     return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=4)
+def _added_tokens(ranks_file: str) -> tuple[re.Pattern, dict[str, int]]:
+    """The tokens that the vocabulary has beside the merged ones, such as ``<|endoftext|>``."""
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    longest_first = sorted(added, key=len, reverse=True)
+    return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})"), added
+
+
 def token_ids(text: str, ranks_file: str) -> list[int]:
-    """The text's ids, without an end mark."""
+    """The text's ids, without an end mark.  Added tokens in the text have their own ids."""
+    pattern, added = _added_tokens(ranks_file)
+    ids = []
+    for i, part in enumerate(pattern.split(text)):
+        ids += [added[part]] if i % 2 else _merged_ids(part, ranks_file)
+    return ids
+
+
+def _merged_ids(text: str, ranks_file: str) -> list[int]:
     ids, done = [], 0
     words = _encoding(ranks_file)
     for run in LONG_BLANK.finditer(text) if len(text) >= LONG else ():
@@ -63,7 +81,8 @@ def tokenised_pieces(documents: DataFrame, capacity: int = 1024, tokenizer_dir:
     single piece; a longer one is cut into full pieces, of which the first may be shorter.
     A NULL text counts as empty and is its end mark alone.  Repeated rows are packed as
     often as they occur.  Other columns are left out.  ``tokenizer_dir`` (default: the
-    variable TOKENIZER_DIR of each Python process) holds ``byte_bpe_50k.tiktoken``.
+    variable TOKENIZER_DIR of each Python process) holds ``byte_bpe_50k.tiktoken``
+    and ``byte_bpe_50k.json``.
     """
     def cut(text: str | None) -> tuple[list[dict]]:
         folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]

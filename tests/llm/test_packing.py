@@ -12,7 +12,6 @@ from ratecast.llm.packing import completion_plan, pack, token_ids, tokenised_pie
 @pytest.fixture(scope="module")
 def encode():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
@@ -34,6 +33,12 @@ def test_very_long_runs_of_blanks(text, encode):
     assert [*token_ids(text, ranks), 2] == encode(text)
 
 
+@pytest.mark.parametrize("text", ["end <|endoftext|> next", "<|endoftext|>", "a<|endoftext|><|endoftext|>\n\n b <|endoftext"])
+def test_added_tokens_in_a_text(text, encode):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    assert [*token_ids(text, ranks), 2] == encode(text)
+
+
 def test_sequences_have_no_gaps_and_hold_every_piece(documents):
     pieces = tokenised_pieces(documents, 256)
     packed = pack(pieces, 256).collect()
