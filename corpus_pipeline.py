@@ -35,8 +35,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draws documents to the target weights; a document drawn in several epochs is there several times."""
-    return mixing.drawn(docs, mixing.mixed(with_tokens(docs), MIX_LEVELS, MIX_WEIGHTS))
+    """Draws documents to the target weights; a document drawn in several epochs is there several times.
+
+    Documents without an id are drawn by a hash of their columns.
+    """
+    keyed = docs.withColumn("_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64(*docs.columns)))
+    drawn = mixing.drawn(keyed, mixing.mixed(with_tokens(keyed), MIX_LEVELS, MIX_WEIGHTS))
+    return drawn.withColumn("doc_id", F.col("_id")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import corpus_pipeline
 from ratecast.llm.frames import saved
+from tests.llm.conftest import SCHEMA, prose
 
 
 def test_stages_hand_on_whole_documents(spark, documents, texts):
@@ -21,3 +22,10 @@ def test_no_documents(spark, no_documents):
     for _, stage in corpus_pipeline.STAGES:
         docs = saved(stage(spark, docs, ""), "stage")
     assert docs.count() == 0
+
+
+def test_documents_without_an_id_are_mixed_like_others(spark):
+    rows = [(None if i % 2 else i, prose(i, 40), "en", "s", 1, "x", None) for i in range(20)]
+    docs = saved(spark.createDataFrame(rows, SCHEMA), "stage")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert {(r["doc_id"], r["text"]) for r in mixed} == {row[:2] for row in rows}
