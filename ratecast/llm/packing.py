@@ -141,7 +141,7 @@ def completion_plan(counts: dict[int, int], capacity: int, nodes: int = 3_000) -
 
     The first descent always takes the fullest filling and so gives a best-fit solution;
     it is the plan to beat.  The search ends at the lower bound of total length over
-    ``capacity``, or after ``nodes`` nodes with the best plan so far.  Every piece is in
+    ``capacity``, or ``nodes`` nodes after that first plan with the best one so far.  Every piece is in
     the plan either way.
     """
     start = np.zeros(capacity + 1, dtype=np.int64)
@@ -151,8 +151,8 @@ def completion_plan(counts: dict[int, int], capacity: int, nodes: int = 3_000) -
     bound = -(-total // capacity)
     best, best_size = [], None
     stack = [(start, None, 0, 0)]  # counts left, plan so far as a linked list, sequences used, waste
-    while stack and nodes > 0:
-        nodes -= 1
+    while stack and (best_size is None or nodes > 0):
+        nodes -= best_size is not None
         left, plan, used, waste = stack.pop()
         if best_size is not None and waste > (best_size - 1) * capacity - total:
             continue

@@ -63,6 +63,12 @@ def test_plan_finds_a_perfect_fit_that_best_fit_misses():
     assert sum(n for _, n in plan) == 2
 
 
+def test_plan_is_complete_when_the_search_ends_early():
+    counts = {length: length % 7 + 1 for length in range(1, 101)}
+    plan = completion_plan(counts, 100, nodes=3)
+    assert Counter(x for lengths, n in plan for x in lengths * n) == counts
+
+
 def test_plan_is_minimal_on_small_cases():
     rng = np.random.default_rng(3)
     for _ in range(40):
