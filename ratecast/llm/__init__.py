@@ -12,6 +12,9 @@ Each module holds one operator that works on DataFrames of any size:
 * ``mixing``           documents drawn to target weights of domains, languages and sources
 * ``fingerprints``     bottom-k sketches of documents
 * ``passage_dedup``    removal of passages that earlier documents hold already
+* ``chat_format``      conversations as token ids with a loss mask
+* ``spelling``         groups of words that differ by one character
+* ``ranked_search``    the best documents for each of many query texts
 
 ``frames`` and ``graph`` hold what several of them share, ``queries`` applies each to
 the landed tables.  Intermediate tables are written below the folder that

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.llm import (fingerprints, html_text, mixing, packing, passage_dedup, quality_rules, secret_scan, sharding,
-                          simhash_dedup, toxicity)
+from ratecast.llm import (fingerprints, html_text, mixing, packing, passage_dedup, quality_rules, ranked_search,
+                          secret_scan, sharding, simhash_dedup, toxicity)
 from ratecast.llm.secret_scan import span_list
 from ratecast.sources.tables import read_table
 
@@ -99,3 +99,8 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text without passages that occur before."""
     return passage_dedup.without_repeats(read_table(spark, base_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark text best."""
+    return ranked_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), k=50)
