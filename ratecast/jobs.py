@@ -20,7 +20,8 @@ from ratecast.plans import decisions as dec
 from ratecast.plans import marts
 from ratecast.plans import observations as obs
 from ratecast.plans import annual, modeling, profiles, quality, release_time, reports, series, training
-from ratecast.sources import html_tables, indicator_api, sdmx, sinks, stat_files
+from ratecast.session import work_path
+from ratecast.sources import html_tables, indicator_api, indicator_fetch, sdmx, sinks, stat_files
 from ratecast.sources.tables import read_table, table_path
 from ratecast.streaming import feed as feed_stream
 from ratecast.streaming import forecasts, publisher
@@ -240,15 +241,21 @@ def predicted_vs_actual_by_year(spark: SparkSession, base_dir: str) -> DataFrame
 
 # ----------------------------------------------------------------- annual path
 
-def annual_indicators_silver(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+def annual_indicators_silver(spark: SparkSession, base_dir: str, output_dir: str | None = None,
+                             fetched_dir: str | None = None) -> DataFrame:
     """Land indicator pages as bronze envelopes and decode them to silver rows.
 
     Both layers are written partitioned by indicator and snapshot_date with
     dynamic overwrite, so re-running a snapshot date replaces only its partitions.
-    Returns the silver table as written.
+    ``fetched_dir`` is the folder of an ``indicator_full_fetch``, whose pages are landed
+    beside the others.  Returns the silver table as written.
     """
     out = output_dir or sinks.job_output(spark, "annual_indicators", base_dir)
-    env = indicator_api.envelopes(read_table(spark, base_dir, "indicator_pages"))
+    pages = read_table(spark, base_dir, "indicator_pages")
+    if fetched_dir:
+        fetched = indicator_fetch.fetched_pages(indicator_fetch.request_log(spark, f"{fetched_dir}/requests"))
+        pages = pages.select(fetched.columns).unionByName(fetched)
+    env = indicator_api.envelopes(pages)
     sinks.write_partitions(env, f"{out}/bronze", ["indicator", "snapshot_date"])
     bronze = spark.read.parquet(f"{out}/bronze").withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
     sinks.write_partitions(indicator_api.silver_from_envelopes(bronze), f"{out}/silver",
@@ -271,10 +278,24 @@ def indicator_page_completeness(spark: SparkSession, base_dir: str) -> DataFrame
     return indicator_api.page_completeness(read_table(spark, base_dir, "indicator_pages"))
 
 
-def indicator_full_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requests for every page of the nations' annual indicators that has not been landed."""
-    return indicator_api.pages_to_request(read_table(spark, base_dir, "areas"), read_table(spark, base_dir, "indicator_pages"),
-                                          list(annual.INDICATOR_COLUMNS))
+def indicator_full_fetch(spark: SparkSession, base_dir: str, source: indicator_fetch.Source | None = None,
+                         output_dir: str | None = None) -> DataFrame:
+    """Fetch every page of the annual indicators that has not been landed; one row per request with its outcome.
+
+    Covers all nations that the tables or the source know.  Without a ``source`` the recorded
+    replies in ``api_replies`` answer.  Requests and replies are logged below ``output_dir``, by default a
+    new folder; a run over an earlier folder asks only for what is still missing.
+    """
+    areas = read_table(spark, base_dir, "areas").where(F.col("kind") == "nation").select("area_code")
+    if source is None:
+        replies = read_table(spark, base_dir, "api_replies")
+        areas, source = areas.union(replies.select("area_code")), indicator_fetch.table_source(replies)
+    log_path = f"{output_dir or work_path(spark, 'indicator_full_fetch', unique=True)}/requests"
+    sent = indicator_fetch.fetch_missing(areas, read_table(spark, base_dir, "indicator_pages"),
+                                         list(annual.INDICATOR_COLUMNS), source, log_path)
+    records = F.when(F.col("error").isNull(), F.json_array_length(F.get_json_object("body", "$[1]")))
+    return sent.select("area_code", "indicator", "page", "reason", "snapshot_date", "per_page", "request", "status",
+                       records.alias("records"))
 
 
 def country_annual_mart(spark: SparkSession, base_dir: str, country_name: str = annual.DEFAULT_COUNTRY) -> DataFrame:

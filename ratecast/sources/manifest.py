@@ -40,20 +40,24 @@ def urllib_transport(url: str, timeout: float = 30.0) -> tuple[int, bytes]:
         return int(getattr(resp, "status", 200) or 200), resp.read()
 
 
+def _fetched(transport: Transport, url: str) -> tuple[int | None, bytes | None, str | None]:
+    """Status, content and error of one fetch."""
+    try:
+        status, content = transport(url)
+        return int(status), bytes(content), None
+    except urllib.error.HTTPError as err:
+        return int(err.code), None, f"HTTP {err.code}: {err.reason}"
+    except Exception as err:
+        return None, None, f"{type(err).__name__}: {err}"
+
+
 def _fetch_partition(transport: Transport):
     def run(batches):
         import pandas as pd
         for pdf in batches:
-            out = []
+            # One file at a time: a task never holds more than the file that it fetches.
             for dataset, url in zip(pdf["dataset"], pdf["url"]):
-                try:
-                    status, content = transport(url)
-                    out.append((dataset, url, int(status), bytes(content), None))
-                except urllib.error.HTTPError as err:
-                    out.append((dataset, url, int(err.code), None, f"HTTP {err.code}: {err.reason}"))
-                except Exception as err:
-                    out.append((dataset, url, None, None, f"{type(err).__name__}: {err}"))
-            yield pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields])
+                yield pd.DataFrame([(dataset, url, *_fetched(transport, url))], columns=[f.name for f in FETCH_SCHEMA.fields])
     return run
 
 

@@ -15,10 +15,14 @@ class FirstTable(HTMLParser):
         self.in_head = False
         self.cell = None
         self.row = None
+        self.code = False
 
     def handle_starttag(self, tag, attrs):
         if self.done:
             return
+        if tag in ("script", "style"):
+            self.code = True
+            return
         if tag == "table":
             self.depth += 1
             if self.depth > 1 and self.cell is not None:
@@ -42,6 +46,9 @@ class FirstTable(HTMLParser):
     def handle_endtag(self, tag):
         if self.done:
             return
+        if tag in ("script", "style"):
+            self.code = False
+            return
         if tag == "table":
             self.depth -= 1
             if self.depth == 0:
@@ -62,7 +69,7 @@ class FirstTable(HTMLParser):
             self.cell[1].append(" ")
 
     def handle_data(self, data):
-        if self.cell is not None and self.depth >= 1 and not self.done:
+        if self.cell is not None and self.depth >= 1 and not self.done and not self.code:
             self.cell[1].append(data)
 
     def _close_cell(self):

@@ -71,6 +71,26 @@ def test_sample_file_records_and_clean_rows(spark, eol, bom):
     assert (order.records, order.monotonic, order.first_violation) == (5, False, 4)
 
 
+# Made-up markup that a search for patterns misreads.
+ODD_PAGES = [
+    "<!-- <table><tr><td>old</td></tr></table> --><table><tr><td>new</td></tr></table>",
+    "<table><tr><td title=\"a>b\">x</td><td data-x='</td><td>'>y</td></tr></table>",
+    "<table><tr><td>1 &#150; 2</td><td>A&amp B&nbsp;C&ampD; &euro &euro; &#129;&#x80</td></tr></table>",
+    "<script>document.write('<table><tr><td>no</td></tr></table>')</script><table><tr><th>a<script>if (1<2) {}</script>b</th></tr></table>",
+    "<table><tr><td>a <!-- > --> b</td><td>1 < 2</td></tr><!-- <tr><td>gone</td></tr> --><tr><td title=it's>c</td><td>d's</td></tr></table>",
+    "<TABLE class=x><TR><TD>a<br/>b<td>c</TR ></table>", "<table-view><table><tr><td>z</td></tr></table></table-view>",
+    "<style>td > p { content: '<td>' }</style><table\n><tr\t><td =\"q\">s</td\n></tr></table>", "<!-- <table><tr><td>never closed",
+]
+
+
+def test_markup_is_read_like_a_browser_does(spark):
+    pages = spark.createDataFrame(list(enumerate(ODD_PAGES)), "page_id long, html string")
+    got = Counter((r.page_id, r.row_no, r.is_header, tuple(r.cells)) for r in html_tables.html_first_table_rows(pages).collect())
+    assert got == Counter((i, n, h, cells) for i, page in enumerate(ODD_PAGES) for (n, h, cells, _) in bh.first_table_rows(page))
+    assert got[1, 1, False, ("x", "y")] and got[2, 1, False, ("1 – 2", "A& B C&D; &euro € \x81€")]
+
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_html_rows_match_stdlib_parser(spark, folder):
     base = data_dir(folder)
