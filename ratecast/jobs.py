@@ -506,14 +506,14 @@ def train_test_split(spark: SparkSession, base_dir: str, share: float = modeling
 def smote_oversample(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Balanced training rows: every train row plus exact-neighbour synthetic rows."""
     split = modeling.split_rows(meeting_training_set(spark, base_dir), seed=seed)
-    return modeling.balanced_train(split, seed=seed).select(
+    return modeling.balanced_train(split.where("split = 'train'"), seed=seed).select(
         "area_code", "date", "synthetic", *marts.LAG_NAMES, training.LABEL)
 
 
 def smote_approx_neighbours(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """As smote_oversample, with neighbours taken from one grid block without the exactness check."""
+    """As smote_oversample, with neighbours looked for in a row's own part of the feature space alone."""
     split = modeling.split_rows(meeting_training_set(spark, base_dir), seed=seed)
-    return modeling.balanced_train(split, seed=seed, exact=False).select(
+    return modeling.balanced_train(split.where("split = 'train'"), seed=seed, exact=False).select(
         "area_code", "date", "synthetic", *marts.LAG_NAMES, training.LABEL)
 
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratecast.session import checkpoint_root
+
 
 def flag_smallest(df: DataFrame, order: Sequence[Column], k: int, n: int, flag: str) -> DataFrame:
     """Add boolean ``flag``: true for exactly the ``k`` rows smallest under ``order``.
@@ -45,11 +47,12 @@ def hash_split(df: DataFrame, keys: Sequence[str], test_share: float, seed: int
                split_col: str = "split") -> DataFrame:
     """Add ``split`` = 'test' for exactly ``ceil(N * test_share)`` rows, else 'train'.
 
-    The input is persisted: the split is computed once and reused by every fit.
+    The input is written to the shared work folder: it is computed once and reused by every fit.
     """
     if not 0.0 <= test_share <= 1.0:
         raise ValueError("test_share must lie in [0, 1]")
-    rows = df.persist()
+    checkpoint_root(df.sparkSession)
+    rows = df.checkpoint()
     n = rows.count()
     k = math.ceil(n * test_share - 1e-12)
     h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in keys])

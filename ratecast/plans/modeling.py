@@ -14,15 +14,17 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.ml import models, scoring
+from ratecast.ml import models, scoring, store
 from ratecast.ml.smote import smote
 from ratecast.ml.split import hash_split
 from ratecast.plans.marts import FEATURE_NAMES, LAG_NAMES
@@ -42,9 +44,8 @@ def split_rows(training: DataFrame, keys=MEETING_KEYS, share: float = MEETING_TE
     return hash_split(training, list(keys), share, seed)
 
 
-def balanced_train(split: DataFrame, seed: int = 42, exact: bool = True) -> DataFrame:
+def balanced_train(train: DataFrame, seed: int = 42, exact: bool = True) -> DataFrame:
     """SMOTE output over the train rows of a meeting split."""
-    train = split.where(F.col("split") == "train")
     return smote(train, list(MEETING_KEYS), LABEL, list(LAG_NAMES), seed=seed, exact=exact)
 
 
@@ -59,17 +60,30 @@ class Comparison:
 
 
 def compare_models(train: DataFrame, test: DataFrame, keys, features, label: str, seed: int = 42,
-                   boosting: dict | None = None, names=models.MODEL_ORDER) -> Comparison:
-    """Fit the named models on ``train``, score them on ``test`` and pick the winner."""
-    prepared = models.prepare(train, features, label, seed)
-    # The three fits are independent Spark jobs; running them from threads lets
-    # the scheduler interleave their tasks.
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        futures = {name: pool.submit(models.fit, name, prepared, seed, boosting) for name in names}
-        fitted = {name: f.result() for name, f in futures.items()}
-    # The fitted models hold everything they need; release the cached training rows.
-    prepared.rows.unpersist()
-    prepared.source.unpersist()
+                   boosting: dict | None = None, names=models.MODEL_ORDER,
+                   balance: Callable[[DataFrame, int], DataFrame] | None = None) -> Comparison:
+    """Fit the named models on ``train``, score them on ``test`` and pick the winner.
+
+    ``balance`` makes the rows to learn from out of ``train``; it must depend on these and the seed alone.
+    Models that were fitted before on the same rows with the same settings are loaded.
+    """
+    spark = train.sparkSession
+    digest = store.rows_digest(train, [*keys, *features, label], seed=seed, boosting=boosting or models.BOOSTING,
+                               forest=(models.FOREST_TREES, models.FOREST_DEPTH), max_rows=models.MAX_TRAINING_ROWS,
+                               balance=balance and balance.__name__)
+    fitted = {name: model for name in names if (model := store.stored(spark, digest, name))}
+    missing = [name for name in names if name not in fitted]
+    if missing:
+        prepared = models.prepare(balance(train, seed) if balance else train, features, label, seed)
+        # The fits are independent Spark jobs; running them from threads lets
+        # the scheduler interleave their tasks.
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            futures = {name: pool.submit(store.fitted_once, spark, digest, name,
+                                         partial(models.fit, name, prepared, seed, boosting)) for name in missing}
+            fitted |= {name: f.result() for name, f in futures.items()}
+        # The fitted models hold everything they need; release the cached training rows.
+        prepared.rows.unpersist()
+        prepared.source.unpersist()
     preds = []
     for name in names:
         p = models.predict(fitted[name], test, [*keys, label])
@@ -77,7 +91,7 @@ def compare_models(train: DataFrame, test: DataFrame, keys, features, label: str
     predictions = preds[0]
     for p in preds[1:]:
         predictions = predictions.unionByName(p)
-    predictions = predictions.persist()
+    predictions = predictions.checkpoint()
     scores = scoring.classification_scores(predictions)
     acc = {r["model_name"]: r["accuracy"] for r in scores.select("model_name", "accuracy").collect()}
     winner = max(names, key=lambda m: (acc.get(m, -1.0), -models.MODEL_ORDER.index(m)))
@@ -87,10 +101,9 @@ def compare_models(train: DataFrame, test: DataFrame, keys, features, label: str
 def meeting_comparison(training: DataFrame, seed: int = 42, boosting: dict | None = None,
                        names=models.MODEL_ORDER) -> tuple[DataFrame, Comparison]:
     """Split, balance and compare on the meeting training set; returns (split rows, comparison)."""
-    split = split_rows(training, seed=seed).persist()
-    train = balanced_train(split, seed=seed)
-    test = split.where(F.col("split") == "test")
-    return split, compare_models(train, test, list(MEETING_KEYS), list(LAG_NAMES), LABEL, seed, boosting, names)
+    split = split_rows(training, seed=seed)
+    train, test = (split.where(F.col("split") == side) for side in ("train", "test"))
+    return split, compare_models(train, test, list(MEETING_KEYS), list(LAG_NAMES), LABEL, seed, boosting, names, balanced_train)
 
 
 def model_predictions(comp: Comparison, name: str) -> DataFrame:
@@ -169,7 +182,7 @@ def publish_meeting_outputs(spark: SparkSession, out: str, split: DataFrame, com
 
 def annual_comparison(training: DataFrame, seed: int = 42, boosting: dict | None = None) -> tuple[DataFrame, Comparison]:
     """Half the annual rows held out, no oversampling, three binary models compared."""
-    split = hash_split(training, ["date"], ANNUAL_TEST_SHARE, seed).persist()
+    split = hash_split(training, ["date"], ANNUAL_TEST_SHARE, seed)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     return split, compare_models(train, test, ["date"], list(ANNUAL_FEATURES), "direction", seed, boosting)
@@ -182,7 +195,7 @@ def pooled_annual_predictions(training: DataFrame, seed: int = 42, boosting: dic
     the predictions are NULL.
     """
     keys = ["countryiso3code", "date"]
-    split = hash_split(training, keys, ANNUAL_TEST_SHARE, seed).persist()
+    split = hash_split(training, keys, ANNUAL_TEST_SHARE, seed)
     train, test = (split.where(F.col("split") == side) for side in ("train", "test"))
     labels = [r["direction"] for r in train.select("direction").distinct().collect()]
     if len(labels) > 1:

@@ -17,6 +17,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.session import work_path
@@ -53,14 +54,26 @@ def _pointer(table_root: str) -> str:
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
     """Folder of the table's current version, or None if the table has none yet."""
-    fs_path = _pointer(table_root)
     try:
-        text = spark.read.text(fs_path, wholetext=True).collect()[0][0]
-    except Exception:
+        text = spark.read.text(_pointer(table_root), wholetext=True).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return json.loads(text)["version"]
 
 
+def new_version(table_root: str) -> str:
+    """A fresh folder below ``table_root`` for the next version."""
+    return os.path.join(table_root, f"v-{uuid.uuid4().hex[:12]}")
+
+
+def point_to(spark: SparkSession, table_root: str, version: str) -> None:
+    """Make ``version`` the current one.  It must be written completely."""
+    pointer = spark.createDataFrame([(json.dumps({"version": version}),)], "value string")
+    pointer.coalesce(1).write.mode("overwrite").text(_pointer(table_root))
+
+
 def rewrite_version(spark: SparkSession, df: DataFrame, table_root: str) -> str:
     """Write ``df`` as a new version below ``table_root`` and point the table at it.
 
@@ -68,8 +81,7 @@ def rewrite_version(spark: SparkSession, df: DataFrame, table_root: str) -> str:
     only then does the pointer move, so the old version is never overwritten while
     it is being read.
     """
-    version = os.path.join(table_root, f"v-{uuid.uuid4().hex[:12]}")
+    version = new_version(table_root)
     df.write.mode("errorifexists").parquet(version)
-    pointer = spark.createDataFrame([(json.dumps({"version": version}),)], "value string")
-    pointer.coalesce(1).write.mode("overwrite").text(_pointer(table_root))
+    point_to(spark, table_root, version)
     return version

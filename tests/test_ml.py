@@ -10,7 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ratecast.ml import models
-from ratecast.ml.smote import nearest_neighbours, smote
+from ratecast.ml.neighbours import build_tree, nearest_neighbours
+from ratecast.ml.smote import smote
 from ratecast.ml.split import hash_split
 from ratecast.plans import annual, modeling
 
@@ -63,10 +64,11 @@ def _brute_knn(points, x, k, exclude_one_copy=True):
     return out
 
 
-def test_exact_neighbours_match_brute_force(spark):
-    df = _clusters(spark, {"a": 120, "b": 25}, seed=1, dup=4)
+@pytest.mark.parametrize("leaf", [16, 1000])
+def test_exact_neighbours_match_brute_force(spark, leaf):
+    df = _clusters(spark, {"a": 400, "b": 25}, seed=1, dup=4)
     vectors = df.groupBy("label", *FEATS).agg(F.count(F.lit(1)).alias("mult"))
-    got = nearest_neighbours(vectors, "label", FEATS, {"a": 5, "b": 5}).collect()
+    got = nearest_neighbours(vectors, "label", FEATS, {"a": 5, "b": 5}, leaf=leaf).collect()
     pts = {lab: np.array([[r[f] for f in FEATS] for r in df.where(F.col("label") == lab).collect()]) for lab in "ab"}
     assert len(got) == vectors.count()
     for r in got:
@@ -76,6 +78,33 @@ def test_exact_neighbours_match_brute_force(spark):
         assert have == pytest.approx(want)
 
 
+def test_approximate_neighbours_are_close_rows_of_the_same_leaf(spark):
+    df = _clusters(spark, {"a": 400}, seed=1, dup=4)
+    vectors = df.groupBy("label", *FEATS).agg(F.count(F.lit(1)).alias("mult"))
+    pts = np.array([[r[f] for f in FEATS] for r in df.collect()])
+    rows = nearest_neighbours(vectors, "label", FEATS, {"a": 5}, exact=False, leaf=50).collect()
+    found = 0
+    for r in rows:
+        x = np.array([r[f] for f in FEATS])
+        away = [float(np.sqrt(((np.array(y) - x) ** 2).sum())) for y in r.neighbours]
+        assert len(away) == 5 and all((pts == np.array(y)).all(axis=1).any() for y in r.neighbours)
+        found += sum(d <= _brute_knn(pts, x, 5)[-1] + 1e-9 for d in away)
+    assert len(rows) == vectors.count() and found > 0.4 * 5 * len(rows)
+
+
+def test_dense_regions_are_split_like_others():
+    rng = np.random.default_rng(2)
+    points = np.concatenate([rng.normal(size=(5000, 3)) * 1e-6, rng.normal(size=(100, 3)) * 100, np.zeros((60, 3))])
+    tree = build_tree(points, 50)
+    sizes = np.bincount(tree.leaf(points))
+    assert sizes.max() <= 110 and sizes.sum() == len(points)
+    # Every point within the radius lies in a leaf that the search reaches.
+    which, leaves = tree.reached(points[:20], np.full(20, 1e-6))
+    for i, x in enumerate(points[:20]):
+        near = np.sqrt(((points - x) ** 2).sum(axis=1)) <= 1e-6
+        assert set(tree.leaf(points[near])) <= set(leaves[which == i])
+
+
 def test_smote_balances_and_interpolates_towards_neighbours(spark):
     df = _clusters(spark, {"cut": 30, "hold": 90, "raise": 12}, seed=2, dup=3)
     train = df.withColumn("date", F.col("id"))
@@ -134,6 +163,44 @@ def test_models_separate_clusters_and_survive_reload(spark):
     assert {r.predicted for r in before} <= {"cut", "hold", "raise"}
 
 
+def test_models_are_fitted_once_for_the_same_rows(spark, monkeypatch):
+    df = _clusters(spark, {"cut": 20, "hold": 30}, seed=8).withColumn("date", F.col("id"))
+    fits, fit = [], models.fit
+    monkeypatch.setattr(models, "fit", lambda name, *args: fits.append(name) or fit(name, *args))
+
+    def compare(rows, **settings):
+        return modeling.compare_models(rows, df, ["area_code", "date"], FEATS, "label", names=["logistic_regression"], **settings)
+
+    first = compare(df).predictions.collect()
+    again = compare(df.repartition(7).orderBy(F.desc("date"))).predictions.collect()
+    assert fits == ["logistic_regression"] and sorted(map(tuple, first)) == sorted(map(tuple, again))
+    compare(df, seed=1)
+    compare(df.where("date > 0"))
+    compare(df.withColumn("f0", F.when(F.col("date") == 0, 1.0).otherwise(F.col("f0"))))
+    assert len(fits) == 4
+
+
+def test_forecast_and_published_outputs_of_the_meeting_models(spark, tmp_path):
+    """Each area's newest row decides its forecast; the published tables agree with the winner."""
+    rng = np.random.default_rng(11)
+    centre = {"cut": -5.0, "hold": 0.0, "raise": 5.0}
+    rows = [(f"A{i % 4}", dt.date(2000 + i // 12, 1 + i % 12, 1), *(centre[label] + rng.normal(size=6)).tolist(),
+             *(centre[("cut", "hold", "raise")[i % 4 % 3]] + rng.normal(size=6)).tolist(), label)
+            for i in range(120) for label in [("hold", "cut", "hold", "raise", "hold")[i % 5]]]
+    schema = (f"area_code string, date date, {', '.join(f'{c} double' for c in (*modeling.LAG_NAMES, *modeling.FEATURE_NAMES))}, "
+              f"{modeling.LABEL} string")
+    training = spark.createDataFrame(rows, schema)
+    split, comp = modeling.meeting_comparison(training, names=["logistic_regression", "random_forest"])
+    paths = modeling.publish_meeting_outputs(spark, str(tmp_path), split, comp, training, dt.date(2030, 1, 1))
+    held = spark.read.parquet(paths["predictions"]).collect()
+    assert len(held) == 24 and {r["model_name"] for r in held} == {comp.winner}
+    assert np.mean([r["actual_direction"] == r["predicted_direction"] for r in held]) > 0.9
+    assert {r["model_name"] for r in spark.read.parquet(paths["scores"]).collect()} == {"logistic_regression", "random_forest"}
+    forecast = {r["area_code"]: (r["date"], r["based_on"], r["predicted_direction"]) for r in spark.read.parquet(paths["forecast"]).collect()}
+    newest = {f"A{a}": max(r[1] for r in rows if r[0] == f"A{a}") for a in range(4)}
+    assert forecast == {f"A{a}": (dt.date(2030, 1, 1), newest[f"A{a}"], ("cut", "hold", "raise")[a % 3]) for a in range(4)}
+
+
 def test_backtest_learns_from_earlier_years_only(spark):
     rng = np.random.default_rng(7)
     centre = {"cut": -5.0, "hold": 0.0, "raise": 5.0}
