@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.ml import models, scoring
+from ratecast.operators import first_by
 from ratecast.plans import decisions as dec
 from ratecast.plans import marts
 from ratecast.plans import observations as obs
@@ -335,9 +336,16 @@ def stat_files_bronze(spark: SparkSession, base_dir: str, output_dir: str | None
 
 
 def snapshot_read(spark: SparkSession, base_dir: str, run_date=None, datasets=STAT_DATASETS,
-                  on_missing: str = "skip") -> DataFrame:
-    """One run date of the landed raw files for the requested datasets (default: the latest date)."""
-    return stat_files.snapshot_objects(stat_files_bronze(spark, base_dir), list(datasets), run_date, on_missing)
+                  on_missing: str = "skip", output_dir: str | None = None) -> DataFrame:
+    """One run date of the landed raw files for the requested datasets (default: the latest date).
+
+    Only that date's partition is read.  A date whose files have not been landed yet, or have changed
+    since, is landed first; others are left alone.
+    """
+    out = output_dir or sinks.job_output(spark, "snapshots", base_dir)
+    files = read_table(spark, base_dir, "stat_files")
+    objects = stat_files.landed_snapshot(files, out, run_date)
+    return stat_files.snapshot_objects(objects, list(datasets), on_missing)
 
 
 def stat_file_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -655,6 +663,28 @@ def pooled_annual_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------- refresh
 
+def live_refresh(spark: SparkSession, base_dir: str, run_date: dt.date | None = None,
+                 output_dir: str | None = None) -> DataFrame:
+    """Every area's next decision as forecast by a model trained on all decisions, however they came.
+
+    Rebuilds the live decision mart, so decisions known only from a page or a message count as
+    well, and trains and publishes the models on it.  Returns a row per area with the values that its
+    forecast rests on.
+    """
+    out = output_dir or sinks.job_output(spark, "live_refresh", base_dir)
+    rows = training.meeting_training_set(live_decision_mart(spark, base_dir, f"{out}/decisions"))
+    split, comp = modeling.meeting_comparison(rows)
+    day = run_date or dt.date.today()
+    paths = modeling.publish_meeting_outputs(spark, out, split, comp, rows, day)
+    known = first_by(rows, ["area_code"], [("date", "desc", True)]).select("area_code", "rate_change", "cash_rate",
+                                                                          *marts.FEATURE_NAMES)
+    sizes = rows.groupBy("area_code").agg(F.count("*").alias("training_rows"))
+    return (spark.read.parquet(paths["forecast"]).join(known, "area_code").join(sizes, "area_code")
+            .select("area_code", "date", "based_on", "rate_change", "cash_rate", *marts.FEATURE_NAMES, "training_rows",
+                    "predicted_direction", F.lit(comp.winner).alias("model_name")))
+
+
+
 def scheduled_refresh(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """The monthly refresh of every layer; one summary row per written table."""
     from ratecast.plans.refresh import scheduled_refresh as refresh

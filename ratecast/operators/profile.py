@@ -2,7 +2,7 @@
 
 Exact quantiles are computed without gathering a group in one task: an
 approximate sketch first brackets each requested rank, then only the values
-inside the bracket (a small band, ties collapsed to counts) are ranked exactly.
+inside the brackets (small bands, ties collapsed to counts) are ranked exactly.
 A group holding a third of all rows therefore costs one scan and a small sort.
 """
 
@@ -19,73 +19,54 @@ from pyspark.sql import types as T
 SKETCH_ACCURACY = 10_000
 
 
-def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float]) -> DataFrame:
-    """Per group, linearly interpolated quantiles: position p * (n - 1) of the sorted values.
+def summary_stats(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                  probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
+    """Per group: n, mean, sample std (NULL below two values), min, max and exact quantiles ``q0``, ``q1``, ...
 
-    Returns ``group_cols`` and one column ``q{i}`` per probability.  NULL values
-    are ignored; a group with no values gets NULL quantiles.
+    A quantile is interpolated at position p * (n - 1) of the sorted values; ``probs`` ascend.  NULL
+    values are ignored.  One aggregate gives the moments and a bracket around each rank.  A
+    second one counts the values by themselves inside the brackets and together between them, so
+    running totals over this short list give the exact ranks.
     """
-    g = list(group_cols)
+    g, v = list(group_cols), F.col("_v")
     vals = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("_v"))
     margin = 3.0 / SKETCH_ACCURACY
-    lows = [max(p - margin, 0.0) for p in probs]
-    highs = [min(p + margin, 1.0) for p in probs]
-    sketch = vals.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", lows, SKETCH_ACCURACY).alias("_lo"),
-        F.percentile_approx("_v", highs, SKETCH_ACCURACY).alias("_hi"),
-        F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-    )
-    # One row per group and probability, with the bracket and the two exact positions.
+    moments = vals.groupBy(*g).agg(
+        F.count("_v").alias("n"), F.avg("_v").alias("mean"),
+        F.when(F.count("_v") >= 2, F.stddev_samp("_v")).alias("std"), F.min("_v").alias("min"), F.max("_v").alias("max"),
+        F.percentile_approx("_v", [max(p - margin, 0.0) for p in probs], SKETCH_ACCURACY).alias("_low"),
+        F.percentile_approx("_v", [min(p + margin, 1.0) for p in probs], SKETCH_ACCURACY).alias("_high"))
     # The sketch's rank error is n / SKETCH_ACCURACY, and the rank convention of a
     # sketch answer differs from p * (n - 1) by up to two places; the margin covers
     # both once n >= SKETCH_ACCURACY.  Smaller groups use their whole range.
-    small = F.col("_n") < 2 * SKETCH_ACCURACY
-    targets = sketch.select(
-        *g, "_n",
-        F.posexplode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
-                                  F.col("_lo").alias("lo"), F.col("_hi").alias("hi"))).alias("_qi", "_q"),
-        "_min", "_max",
-    ).select(
-        *g, "_n", "_qi", F.col("_q.p").alias("_p"),
-        F.when(small | (F.col("_q.p") - margin <= 0), F.col("_min")).otherwise(F.col("_q.lo")).alias("_lo"),
-        F.when(small | (F.col("_q.p") + margin >= 1), F.col("_max")).otherwise(F.col("_q.hi")).alias("_hi"),
-    ).withColumn("_pos", F.col("_p") * (F.col("_n") - 1))
-    targets = targets.withColumn("_k0", F.floor("_pos").cast("long")).withColumn("_k1", F.ceil("_pos").cast("long"))
-
-    # Values below each bracket, and the band inside it as (value, count).
-    joined = vals.join(targets.select(*g, "_qi", "_lo", "_hi"), g)
-    below = joined.groupBy(*g, "_qi").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    band = (joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-            .groupBy(*g, "_qi", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*g, "_qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    band = band.withColumn("_upto", F.sum("_c").over(w)).withColumn("_from", F.col("_upto") - F.col("_c"))
-    located = (band.join(below, [*g, "_qi"]).join(targets.select(*g, "_qi", "_pos", "_k0", "_k1"), [*g, "_qi"])
-               .withColumn("_r0", F.col("_k0") - F.col("_below"))
-               .withColumn("_r1", F.col("_k1") - F.col("_below")))
-    picked = located.groupBy(*g, "_qi", "_pos", "_k0").agg(
-        F.max(F.when((F.col("_r0") >= F.col("_from")) & (F.col("_r0") < F.col("_upto")), F.col("_v"))).alias("_x0"),
-        F.max(F.when((F.col("_r1") >= F.col("_from")) & (F.col("_r1") < F.col("_upto")), F.col("_v"))).alias("_x1"),
-    )
-    value = F.col("_x0") + (F.col("_pos") - F.col("_k0")) * (F.col("_x1") - F.col("_x0"))
-    return (picked.groupBy(*g)
-            .agg(*[F.max(F.when(F.col("_qi") == i, value)).alias(f"q{i}") for i in range(len(probs))]))
-
-
-def summary_stats(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                  probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
-    """Per group: n, mean, sample std (NULL below two values), min, quantiles, max."""
-    g = list(group_cols)
-    vals = df.where(F.col(value_col).isNotNull())
-    moments = vals.groupBy(*g).agg(
-        F.count(value_col).alias("n"),
-        F.avg(value_col).alias("mean"),
-        F.when(F.count(value_col) >= 2, F.stddev_samp(value_col)).alias("std"),
-        F.min(value_col).alias("min"),
-        F.max(value_col).alias("max"),
-    )
-    return moments.join(exact_quantiles(vals, g, value_col, probs), g, "left")
+    small = F.col("n") < 2 * SKETCH_ACCURACY
+    low = [F.when(small | F.lit(p <= margin), F.col("min")).otherwise(F.col("_low")[i]) for i, p in enumerate(probs)]
+    high = [F.when(small | F.lit(p + margin >= 1), F.col("max")).otherwise(F.col("_high")[i]) for i, p in enumerate(probs)]
+    brackets = moments.select(*g, F.array(*low).alias("_low"), F.array(*high).alias("_high"))
+    inside = F.exists(F.arrays_zip("_low", "_high"), lambda b: (b["_low"] <= v) & (v <= b["_high"]))
+    cells = (vals.join(brackets, g)
+             .select(*g, "_v", F.size(F.filter("_high", lambda h: h < v)).alias("_gap"), F.when(inside, v).alias("_own"))
+             .groupBy(*g, "_gap", "_own").agg(F.count("*").alias("_count"), F.max("_v").alias("_top")))
+    order = Window.partitionBy(*g).orderBy("_top").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (cells.withColumn("_upto", F.sum("_count").over(order)).where(F.col("_own").isNotNull())
+              .join(moments.select(*g, "n"), g))
+
+    def at(position: Column) -> Column:
+        """The value at a position from 0 of the sorted ones."""
+        return F.max(F.when((position >= F.col("_upto") - F.col("_count")) & (position < F.col("_upto")), F.col("_own")))
+
+    quantiles = []
+    for i, p in enumerate(probs):
+        position = F.lit(float(p)) * (F.col("n") - 1)
+        part = F.max(position - F.floor(position))
+        below, above = at(F.floor(position)), at(F.ceil(position))
+        quantiles.append((below + part * (above - below)).alias(f"q{i}"))
+    return moments.drop("_low", "_high").join(ranked.groupBy(*g).agg(*quantiles), g, "left")
+
+
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> DataFrame:
+    """The group columns and quantiles of ``summary_stats``."""
+    return summary_stats(df, group_cols, value_col, probs).select(*group_cols, *[f"q{i}" for i in range(len(probs))])
 
 
 def approx_quartiles(df: DataFrame, group_cols: Sequence[str], value_col: str,

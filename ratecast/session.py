@@ -25,6 +25,10 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # State beyond this memory is read from local disk; each batch saves its changes only.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "500",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -51,6 +55,17 @@ def apply_defaults(spark: SparkSession) -> None:
     for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled",
                 "spark.sql.sources.partitionOverwriteMode"):
         spark.conf.set(key, SESSION_DEFAULTS[key])
+    apply_state_store(spark)
+
+
+def apply_state_store(spark: SparkSession) -> None:
+    """Keep the state of streams that start from now on in RocksDB, so that it may outgrow memory.
+
+    A stream that is resumed keeps the store it began with.
+    """
+    for key, value in SESSION_DEFAULTS.items():
+        if key.startswith("spark.sql.streaming.stateStore."):
+            spark.conf.set(key, value)
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -163,17 +163,38 @@ def test_bronze_landing_is_idempotent_and_snapshot_read(spark):
     row = first.first()
     raw = {r["file_id"]: r["content"] for r in src}
     assert bytes(row.content) == raw[row.file_id] and row.size == len(raw[row.file_id])
-    from ratecast.sources.stat_files import snapshot_objects
     date = row.snapshot_date
-    got = snapshot_objects(first, ["cpi", "gdp", "productivity"], date).collect()
-    present = [r for r in got if r.present]
-    assert all(r.content is not None for r in present)
-    missing = {r.dataset for r in got if not r.present}
-    landed = {r.dataset for r in present}
-    assert missing | landed == {"cpi", "gdp", "productivity"} and not missing & landed
-    if missing:
-        with pytest.raises(Exception):
-            snapshot_objects(first, ["cpi", "gdp", "productivity"], date, on_missing="error").collect()
+    want = {(r["dataset"], r["area_code"], r["content"]) for r in first.where(F.col("snapshot_date") == F.lit(date)).collect()}
+    got = jobs.snapshot_read(spark, base, date, output_dir=f"{out}/snapshots").collect()
+    assert {(r.dataset, r.area_code, r.content) for r in got if r.present} == want
+    assert {r.dataset for r in got if not r.present} == set(jobs.STAT_DATASETS) - {d for d, _, _ in want}
+
+
+def test_a_snapshot_is_landed_once_and_read_alone(spark, tmp_path):
+    def files(*rows):
+        days = [(i, area, "gdp", dt.date(2024, 1, day), dt.datetime(2024, 1, day), "u", content and bytearray(content))
+                for i, area, day, content in rows]
+        return spark.createDataFrame(days, "file_id bigint, area_code string, dataset string, snapshot_date date, "
+                                           "fetched_at timestamp, source_url string, content binary")
+
+    def read(table, day=None):
+        return {(r.area_code, bytes(r.content)) for r in stat_files.landed_snapshot(table, str(tmp_path), day).collect()}
+
+    first = [(1, "A", 1, b"a1"), (2, "A", 2, b"a2"), (3, "B", 2, b"b2"), (4, "A", 3, None)]
+    assert read(files(*first)) == {("A", b"a2"), ("B", b"b2")}  # nothing arrived on the third
+    assert read(files(*first), dt.date(2024, 1, 1)) == {("A", b"a1")}
+    landed = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("snapshot_date=*/*.parquet")}
+    assert read(files(*first)) == {("A", b"a2"), ("B", b"b2")}
+    assert landed == {p: p.stat().st_mtime_ns for p in tmp_path.rglob("snapshot_date=*/*.parquet")}
+    assert read(files(*first, (5, "C", 2, b"c2")), dt.date(2024, 1, 2)) == {("A", b"a2"), ("B", b"b2"), ("C", b"c2")}
+    plan = stat_files.landed_snapshot(files(*first), str(tmp_path), dt.date(2024, 1, 1))._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(snapshot_date" in plan
+    objects = stat_files.landed_snapshot(files(*first), str(tmp_path))
+    rows = stat_files.snapshot_objects(objects, ["gdp", "cpi"]).collect()
+    assert sorted((r.dataset, r.area_code, r.present) for r in rows if r.present) == [("gdp", "A", True), ("gdp", "B", True)]
+    assert [(r.dataset, r.area_code) for r in rows if not r.present] == [("cpi", None)]
+    with pytest.raises(Exception):
+        stat_files.snapshot_objects(objects, ["gdp", "cpi"], on_missing="error").collect()
 
 
 def test_sentinel_purge_rewrites_a_new_version(spark):
