@@ -1,13 +1,14 @@
 """Removes passages that occur before, in the same or another document.
 
-Texts are cut into sentences, and for each sentence the shortest run of sentences with
+Texts are cut into sentences, and for each sentence the shortest run of two or more sentences with
 enough words that starts there, and the one that ends there, is hashed.  The runs of all
 documents are joined by hash.  The first run of each kind, by document id and place,
 stays; sentences that any other one covers go.
 
 Where a text is cut depends only on the words around the place.  Long sentences are cut at
 commas, and what is still long at words chosen by their hash.  So every passage of at
-least 50 words holds a run, whatever stands around it.
+least 50 words holds a run, whatever stands around it: at most 15 words at either end belong to
+sentences that are not whole, and what is left is two sentences or more.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from ratecast.llm.frames import map_rows, saved
 
 MIN_WORDS = 12
 # Sentences and clauses with this many words are cut further.
-LONG = 20
+LONG = 16
 # Of so many words in a row, at least one starts a new part of a long clause.
 WINDOW = 8
 ENDS = r"\n.!?。！？｡।॥؟۔"
@@ -63,20 +64,20 @@ def sentences(text: str | None) -> list[str]:
     return parts
 
 
-def runs(words: list[list[str]], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+def runs(sizes: list[int], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
     """First and next-after-last sentence of every shortest run with ``min_words``, in order of place.
 
-    A run is shortest among those that start with its first sentence, or among those
-    that end with its last one.
+    ``sizes`` are the sentences' numbers of words.  A run has two sentences with words at least.  It is shortest
+    among those that start with its first sentence, or among those that end with its last one.
     """
-    before = [0, *accumulate(map(len, words))]
+    own = [i for i, size in enumerate(sizes) if size]
+    before = [0, *accumulate(sizes[i] for i in own)]
     found = set()
-    for i, sentence in enumerate(words):
-        if sentence:
-            end = bisect_left(before, before[i] + min_words)
-            start = bisect_right(before, before[i + 1] - min_words) - 1
-            found.update([(i, end)] if end <= len(words) else [])
-            found.update([(start, i + 1)] if start >= 0 else [])
+    for i in range(len(own) - 1):
+        end = max(bisect_left(before, before[i] + min_words), i + 2)
+        start = min(bisect_right(before, before[i + 2] - min_words) - 1, i)
+        found.update([(own[i], own[end - 1] + 1)] if end <= len(own) else [])
+        found.update([(own[start], own[i + 1] + 1)] if start >= 0 else [])
     return sorted(found)
 
 
@@ -86,11 +87,19 @@ def run_hashes(text: str | None, min_words: int = MIN_WORDS) -> list[int]:
     White space around and between words does not matter.
     """
     words = [_words(s) for s in sentences(text)]
-    hashes = []
-    for start, end in runs(words, min_words):
-        value = xxhash.xxh64_intdigest(" ".join([w for sentence in words[start:end] for w in sentence]))
-        hashes.append(value - (value >> 63 << 64))
-    return hashes
+    each = [xxhash.xxh64_digest(" ".join(w)) if w else b"" for w in words]
+    return [int.from_bytes(xxhash.xxh64_digest(b"".join(each[start:end])), "big", signed=True)
+            for start, end in runs([len(w) for w in words], min_words)]
+
+
+def _hashed(text: str | None, min_words: int) -> tuple[list[int], list[int]]:
+    """The hashes of the text's runs, and the places of those that it holds before."""
+    hashes, seen, again = run_hashes(text, min_words), set(), []
+    for place, value in enumerate(hashes):
+        if value in seen:
+            again.append(place)
+        seen.add(value)
+    return hashes, again
 
 
 def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id",
@@ -102,22 +111,22 @@ def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS, id_column:
     id count as the same document and do not remove each other's text; without an id
     (NULL) a text is kept whole.
     """
-    hashed = map_rows(documents.where(F.col(id_column).isNotNull()), [text_column],
-                      lambda text: (run_hashes(text, min_words),), "hashes array<bigint>", keep=[id_column])
+    hashed = saved(map_rows(documents.where(F.col(id_column).isNotNull()), [text_column],
+                            lambda text: _hashed(text, min_words), "hashes array<bigint>, again array<int>",
+                            keep=[id_column]), "runs")
     hashes = hashed.select(id_column, F.posexplode("hashes").alias("place", "hash"))
-    # Most runs occur once. Hashing again for the join takes less than keeping them all on disk.
-    often = hashes.groupBy("hash").count().where("count > 1").select("hash")
-    shared = saved(hashes.join(often, "hash"), "runs")
-    place = F.struct(id_column, "place")
-    first = shared.groupBy("hash").agg(F.min(place).alias("first"))
-    later = shared.join(first, "hash").where(place != F.col("first"))
+    # Saved, so that the join shuffles both sides afresh and can split a hash that is in very many documents.
+    first = saved(hashes.groupBy("hash").agg(F.min(id_column).alias("first"), F.max(id_column).alias("last"))
+                  .where("first <> last").select("hash", "first"), "first_runs")
+    later = hashes.join(first, "hash").where(F.col(id_column) != F.col("first")).select(id_column, "place")
+    later = later.unionByName(hashed.select(id_column, F.explode("again").alias("place")))
     covered = later.groupBy(id_column).agg(F.collect_set("place").alias("places"))
 
     def cut(text: str | None, places: list[int] | None) -> tuple[str | None, list[dict]]:
         if not places:
             return text, []
         parts = sentences(text)
-        found = runs([_words(s) for s in parts], min_words)
+        found = runs([len(_words(s)) for s in parts], min_words)
         # Rows with the same id may differ in their texts.
         gone = {k for p in places if p < len(found) for k in range(*found[p])}
         kept, removed, at = [], [], 0
