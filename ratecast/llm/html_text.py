@@ -27,7 +27,7 @@ ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search",
 # Classes and ids of elements beside the article, alone or with words for their place and form.
 ASIDE_NAMES = re.compile(
     r"(?<!\S)(?:(?:site|page|main|post|article|entry|global|top|bottom|left|right|primary|secondary|cookie|social|user)[_-]+)*"
-    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav(?:bar|igation)?|breadcrumbs?|footer|comments?|disqus|"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav(?:bar|igation)?|breadcrumbs?|footer|comments?(?:list)?|disqus|"
     r"respond|cookies?|consent|notices?|alert|popup|modal|newsletter|subscri\w*|share|sharing|social|related|recommended|"
     r"widget)(?:[_-]+(?:bar|box|block|buttons?|links?|list|items?|icons?|area|section|wrap(?:per)?|container|inner|content|"
     r"form|media|menu|banner|posts?|articles?|stories|news|top|bottom|left|right|slot|unit|signup|\d+))*(?!\S)", re.I)
@@ -51,6 +51,7 @@ class _Lines(HTMLParser):
         self.parents = [0]  # for each holder, the one around it
         self.articles: set[int] = set()
         self.named: set[int] = set()  # holders that their class or id puts beside the article
+        self.titles: list[int] = []  # holders with a main element or top heading in them
         self.headings: set[int] = set()  # lines
         self.parts: list[str] = []
         self.tags = 0
@@ -87,6 +88,8 @@ class _Lines(HTMLParser):
                     break
         given = {k: v or "" for k, v in attrs}
         _, holder, skipped, inside_article = self.open[-1] if self.open else ("", 0, False, False)
+        if tag in ("h1", "main") and not skipped:
+            self.titles.append(holder)
         named = (tag not in HEADINGS and tag not in ("html", "body", "article", "main")
                  and bool(ASIDE_NAMES.search(f"{given.get('class', '')} {given.get('id', '')}")))
         skip = (skipped or tag in ASIDE or tag == "header" and not inside_article
@@ -140,18 +143,16 @@ def _summed(own: list[int], parents: list[int]) -> list[int]:
 def _without_asides(page: _Lines) -> list[tuple[str, int, int, bool]]:
     """(text, tags, holder, whether a heading) of the lines outside the elements that are named as asides.
 
-    A name does not count if the element holds most of the page's text and no article is beside it.
+    A name does not count if the page's main element and top headings are all inside: that is its wrapper.
     """
-    own = [0] * len(page.parents)
-    for text, _, number in page.lines:
-        own[number] += len(text)
-    held = _summed(own, page.parents)
-    sizes = _summed([1] * len(own), page.parents)
+    titles = [0] * len(page.parents)
+    for number in page.titles:
+        titles[number] += 1
+    held = _summed(titles, page.parents)
     aside = [False]
-    for i in range(1, len(own)):
-        named = i in page.named and (2 * held[i] <= held[0] or any(
-            held[a] and (a >= i + sizes[i] or a + sizes[a] <= i) for a in page.articles))
-        aside.append(aside[page.parents[i]] or named)
+    for i in range(1, len(held)):
+        wrapper = 0 < held[0] == held[i]
+        aside.append(aside[page.parents[i]] or i in page.named and not wrapper)
     lines, before = [], 0
     for i, (text, tags, number) in enumerate(page.lines):
         if aside[number]:
@@ -184,11 +185,11 @@ def main_text(html: str | None) -> str:
         around = page.parents[number]
         whole.append(whole[around] or number in articles or not articles and own[number] > 0)
         chosen.append(whole[number] or not articles and held[number] > 0)
-    # Regions outside the articles stay too, and on pages without one all that is between the first heading and the last region.
+    # On pages without an article, regions outside these elements stay too, and all between the first heading and the last region.
     last = int(np.flatnonzero(region)[-1])
     first = next((i for i, line in enumerate(lines) if line[3] or region[i]), 0)
     return "\n\n".join(text for i, (text, _, number, _) in enumerate(lines)
-                       if chosen[number] or region[i] or not articles and first <= i <= last)
+                       if chosen[number] or not articles and (region[i] or first <= i <= last))
 
 
 def page_texts(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_column: str = "html") -> DataFrame:

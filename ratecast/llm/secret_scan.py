@@ -45,8 +45,8 @@ BLOCK = re.compile(r"[|>][+\d-]*[\x20\t]*(?:\x20#[^\n]*)?\n(?:[\x20\t]*\n)*+(\x2
 TERM = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([\w$][\w$.+/@!#%^*~-]*+=*)""")
 PLUS = re.compile(r"\x20*[+.]?\x20*(?=[\"'])|\x20*\+\x20*")
 THRESHOLD = 0.5
-# So many characters of a constant tell whether it looks like a secret.
-JUDGED = 2000
+# A constant lists its literals itself up to about so many characters; of longer ones it holds the parts.
+LISTED = 2000
 
 
 class Constant(NamedTuple):
@@ -113,7 +113,7 @@ def _joined(parts: list[Constant]) -> Constant:
     literals, size = {}, 0
     for part in parts:
         for literal in part.literals:
-            if size > JUDGED:
+            if size > LISTED:
                 return Constant(tuple(literals), tuple(parts))
             if literal not in literals:
                 literals[literal] = None
@@ -124,7 +124,7 @@ def _joined(parts: list[Constant]) -> Constant:
 def _literals(text: str) -> set[tuple[int, int]]:
     """Spans of literals that are assigned, directly or through other names, to sensitive names."""
     held: dict[str, Constant] = {}
-    found, reported = set(), {}
+    found, reported, scores = set(), {}, {}
     offset = 0
     for line in text.split("\n"):
         if "=" in line or ":" in line:
@@ -154,8 +154,10 @@ def _literals(text: str) -> set[tuple[int, int]]:
                 value = held[pair[1]] = _joined(list(values.values()))
                 weight = _name_score(pair[1])
                 if weight and id(value) not in reported:
-                    whole = "".join(text[a:min(b, a + JUDGED)] for a, b, _ in value.literals)
-                    if weight * _literal_score(whole, any(q for *_, q in value.literals)) >= THRESHOLD:
+                    if value.literals not in scores:
+                        whole = "".join(text[a:b] for a, b, _ in value.literals)
+                        scores[value.literals] = _literal_score(whole, any(q for *_, q in value.literals))
+                    if weight * scores[value.literals] >= THRESHOLD:
                         waiting = [value]
                         while waiting:
                             part = waiting.pop()
