@@ -20,7 +20,7 @@ from ratecast.operators import first_by
 from ratecast.plans import decisions as dec
 from ratecast.plans import marts
 from ratecast.plans import observations as obs
-from ratecast.plans import annual, modeling, profiles, quality, release_time, reports, series, training
+from ratecast.plans import annual, history, modeling, profiles, quality, release_time, reports, series, training
 from ratecast.session import work_path
 from ratecast.sources import html_tables, indicator_api, indicator_fetch, sdmx, sinks, stat_files
 from ratecast.sources.tables import read_table, table_path
@@ -47,11 +47,14 @@ def measure_vintage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return obs.measure_vintage_report(read_table(spark, base_dir, "observations"))
 
 
-def _headline_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+def _headline_rows(observations: DataFrame) -> DataFrame:
     # A series keeps one measure, so selecting headline measures before resolving
     # versions is exact; the filter reaches the Parquet scan and skips component series.
-    rows = read_table(spark, base_dir, "observations").where(F.col("measure").isin(list(obs.HEADLINE_MEASURES)))
-    return obs.latest_observation_per_period(rows)
+    return obs.latest_observation_per_period(observations.where(F.col("measure").isin(list(obs.HEADLINE_MEASURES))))
+
+
+def _headline_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _headline_rows(read_table(spark, base_dir, "observations"))
 
 
 def headline_wide_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,6 +66,10 @@ def _clean_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return obs.clean_dataset_rows(_headline_latest(spark, base_dir))
 
 
+def _clean_from(observations: DataFrame) -> DataFrame:
+    return obs.clean_dataset_rows(_headline_rows(observations))
+
+
 # ------------------------------------------------------------------- decisions
 
 def decision_staging(spark: SparkSession, base_dir: str, range_mode: str = "midpoint") -> DataFrame:
@@ -497,6 +504,33 @@ def live_decision_mart(spark: SparkSession, base_dir: str, output_dir: str | Non
     return spark.read.parquet(f"{out}/mart")
 
 
+def rate_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every area's tightening and easing cycles with the state of the economy at their start."""
+    return history.rate_cycles(decisions_with_feed(spark, base_dir), _clean_rows(spark, base_dir))
+
+
+def series_screening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every published series as a possible model input: its cover of the decisions and its correlation with them."""
+    return history.series_screening(decisions_with_feed(spark, base_dir), latest_observation_per_period(spark, base_dir))
+
+
+def refresh_changes(spark: SparkSession, base_dir: str, run_date: dt.date = history.LAST_REFRESHES[1],
+                    previous_date: dt.date = history.LAST_REFRESHES[0]) -> DataFrame:
+    """What the refresh of one day changed in the decision mart since that of an earlier one.
+
+    Each mart rests on what was stored before its day: decisions, messages and observations alike.
+    """
+    streamed = decision_feed_dedup_stream(spark, base_dir)
+
+    def mart(day: dt.date) -> DataFrame:
+        start = F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+        rows = feed_stream.loaded_with_feed(read_table(spark, base_dir, "rate_decisions"), streamed).where(F.col("loaded_at") < start)
+        known = read_table(spark, base_dir, "observations").where(F.col("snapshot_date") < F.lit(day))
+        return marts.decision_feature_mart(dec.stage_decisions(rows), _clean_from(known))
+
+    return history.mart_changes(mart(previous_date), mart(run_date))
+
+
 def decision_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decisions that the newest official pages and the stored and streamed ones do not agree on."""
     return dec.reconcile(decisions_from_pages(spark, base_dir), decisions_with_feed(spark, base_dir))

@@ -55,9 +55,12 @@ def decision_feature_mart(staged: DataFrame, clean: DataFrame) -> DataFrame:
     return add_lags(decision_indicators(staged, clean)).select(*MART_COLUMNS)
 
 
-def decision_indicators(staged: DataFrame, clean: DataFrame) -> DataFrame:
-    """Decisions with the six as-of features; those lacking a dataset at or before their date are dropped."""
-    return _align(staged, clean, "inner").select("area_code", "date", "rate_change", "cash_rate",
+def decision_indicators(staged: DataFrame, clean: DataFrame, how: str = "inner") -> DataFrame:
+    """Decisions with the six as-of features.
+
+    Those lacking a dataset at or before their date are dropped, or with ``how="left"`` kept with NULLs.
+    """
+    return _align(staged, clean, how).select("area_code", "date", "rate_change", "cash_rate",
                                                  *[expr(F.col(d)).alias(name) for name, d, expr in MART_FEATURES])
 
 
@@ -122,12 +125,16 @@ FROM staged s
 {joins})"""
 
 
-DECISION_FEATURE_MART_SQL = _aligned_sql("ASOF JOIN") + """,
-features AS (
+def indicators_sql(join: str) -> str:
+    """The decisions with their six features, by ``ASOF JOIN`` or ``ASOF LEFT JOIN``."""
+    return f"""{_aligned_sql(join)}
 SELECT area_code, date, rate_change, cash_rate, trimmed_mean_yoy, unemployed__ AS unemployment_rate,
        CASE WHEN overall_AU_ = 0 THEN NULL ELSE bulk_AU_ / overall_AU_ END AS ratio_commodity,
        GDP__ AS GDP_growth, government_spending, year_ended_productivity_growth
-FROM aligned)
+FROM aligned"""
+
+
+DECISION_FEATURE_MART_SQL = f"WITH features AS ({indicators_sql('ASOF JOIN')})" + """
 SELECT area_code, date, rate_change, cash_rate,
   trimmed_mean_yoy, lag(trimmed_mean_yoy) OVER w AS trimmed_mean_yoy_lag1,
   unemployment_rate, lag(unemployment_rate) OVER w AS unemployment_rate_lag1,

@@ -2,7 +2,7 @@
 
 from ratecast import jobs
 from ratecast.ml import scoring
-from ratecast.plans import annual, marts, profiles, release_time, reports, series, training
+from ratecast.plans import annual, history, marts, profiles, release_time, reports, series, training
 from ratecast.plans import decisions as dec
 from ratecast.plans import observations as obs
 from ratecast.sources import sdmx
@@ -50,4 +50,7 @@ CASES = {
     "decision_feed_dedup_stream": (jobs.decision_feed_dedup_stream, feed.FEED_DEDUP_SQL),
     "feed_reject_messages": (jobs.feed_reject_messages, feed.FEED_REJECT_SQL),
     "decisions_with_feed": (jobs.decisions_with_feed, feed.decisions_with_feed_sql()),
+    "rate_cycles": (jobs.rate_cycles, history.RATE_CYCLES_SQL),
+    "series_screening": (jobs.series_screening, history.SERIES_SCREENING_SQL),
+    "refresh_changes": (jobs.refresh_changes, history.REFRESH_CHANGES_SQL),
 }
