@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.llm import (fingerprints, html_text, mixing, packing, passage_dedup, quality_rules, ranked_search,
+from ratecast.llm import (html_text, mixing, packing, passage_dedup, quality_rules, ranked_search,
                           secret_scan, sharding, simhash_dedup, toxicity)
 from ratecast.llm.secret_scan import span_list
 from ratecast.sources.tables import read_table
@@ -72,24 +72,6 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixing.mixed(with_tokens(read_table(spark, base_dir, "documents")), MIX_LEVELS, MIX_WEIGHTS)
 
 
-def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's sketch beside that of an edited text: its last quarter replaced from the next document."""
-    documents = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = fingerprints.with_next(documents.withColumn("_sketch", fingerprints.sketch(F.col("text"))),
-                                  {"_next_text": "text", "_next_sketch": "_sketch"})
-    n_chars = F.char_length("text")
-    quarter = F.floor(n_chars / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - quarter), F.substring("_next_text", F.lit(1), quarter))
-    both = both.select("doc_id", n_chars.cast("long").alias("n_chars"), "_sketch", "_next_sketch", edited.alias("_edited"))
-    both = both.select("doc_id", "n_chars", "_sketch", "_next_sketch", F.sha2("_edited", 256).alias("edited_sha256"),
-                       fingerprints.sketch(F.col("_edited")).alias("_edited_sketch"))
-    own, other, following = F.col("_sketch"), F.col("_edited_sketch"), F.col("_next_sketch")
-    return both.select("doc_id", "n_chars", "edited_sha256", fingerprints.as_text(own).alias("fingerprint"),
-                       fingerprints.as_text(other).alias("edited_fingerprint"),
-                       fingerprints.resemblance(own, other).alias("near_edited"),
-                       fingerprints.resemblance(own, following).alias("near_next"))
-
-
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash of 3-word shingles, at most 2 bits apart."""
     groups = simhash_dedup.near_duplicates(read_table(spark, base_dir, "documents"), shingle=3, max_bits=2)
