@@ -1,9 +1,10 @@
-"""Keep one row per key, chosen by an ordering, as a single hash aggregate.
+"""Keep one row per key, chosen by an ordering, as a single partial aggregate.
 
 Picking "the latest row per key" with ``row_number()`` sorts every row of a key
 inside one task.  Here the ordering is folded into a struct and reduced with
 ``min``, which Spark aggregates partially on the map side: a key that holds a
 third of all rows is reduced before the shuffle and never gathered in one task.
+Spark sorts by key to aggregate structs, before the shuffle and after it.
 The remaining columns ride along in the struct, so the choice is deterministic
 even for rows that tie on the ordering.
 """

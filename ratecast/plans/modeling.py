@@ -210,6 +210,7 @@ def pooled_annual_predictions(training: DataFrame, seed: int = 42, boosting: dic
 
 
 DIRECTIONS = ("cut", "hold", "raise")
+BACKTEST_ROWS_PER_PARTITION = 200_000
 BACKTEST_COLUMNS = "area_code string, date date, actual string, predicted string, baseline string, train_rows bigint, model_name string"
 
 
@@ -227,7 +228,7 @@ def walk_forward_backtest(training: DataFrame) -> DataFrame:
     size = sum(sum(c.values()) for c in counts.values())
     checkpoint_root(training.sparkSession)
     # In a fixed order, so that later rows do not change the sums over earlier ones.
-    rows = (rows.repartition(max(1, -(-size // models.ROWS_PER_PARTITION)), "area_code")
+    rows = (rows.repartition(max(1, -(-size // BACKTEST_ROWS_PER_PARTITION)), "area_code")
             .sortWithinPartitions("date", "area_code").checkpoint())
     assembler = VectorAssembler(inputCols=list(LAG_NAMES), outputCol="features")
     indexer = StringIndexerModel.from_labels(list(DIRECTIONS), inputCol=LABEL, outputCol="label_idx")
