@@ -718,6 +718,14 @@ def live_refresh(spark: SparkSession, base_dir: str, run_date: dt.date | None =
                     "predicted_direction", F.lit(comp.winner).alias("model_name")))
 
 
+def similar_past_decisions(spark: SparkSession, base_dir: str, k: int = 5, output_dir: str | None = None) -> DataFrame:
+    """Precedents to set beside each area's forecast: what was decided in the ``k`` most similar situations.
+
+    Rests on the same decisions as ``live_refresh``, however they came.
+    """
+    out = output_dir or sinks.job_output(spark, "similar_past_decisions", base_dir)
+    return history.similar_decisions(training.meeting_training_set(live_decision_mart(spark, base_dir, out)), k)
+
 
 def scheduled_refresh(spark: SparkSession, base_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """The monthly refresh of every layer; one summary row per written table."""
