@@ -134,13 +134,14 @@ def judged(documents: DataFrame, id_column: str = "doc_id", text_column: str = "
     """Every document's id, word and repetition figures, ``base_failed``, ``kept`` and the rule that rejects it.
 
     ``base_failed`` holds for texts under 20 words and those of which over 30 % repeats.
-    ``rejected_by`` is NULL for a kept document.  Repeated rows are judged one by one.
+    ``rejected_by`` is NULL for a kept document, else the first rule of ``RULES`` that rejects it,
+    whatever order the cascade ran in.  Repeated rows are judged one by one.
     """
     order = cascade_order(documents, text_column=text_column)
 
     def judge(text: str | None) -> tuple:
         profile = TextProfile(text)
-        rule = first_rejection(profile, order)
+        rule = first_rejection(profile, order) and first_rejection(profile, tuple(RULES))
         failed = RULES["too_short"](profile) or RULES["repeats_itself"](profile)
         return (profile.n_words, profile.word_chars, profile.n_symbols, profile.n_dup_lines, profile.n_repeat_words,
                 failed, rule is None, rule)

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from ratecast.llm.frames import map_rows, saved
 from ratecast.llm.graph import connected_components
 
-# A cell of the trie holds so many fingerprints at most, or a thousandth of all if that is more.
-CELL = 20_000
+# Fingerprints in a cell of the trie, at most: a thousandth of all, within these bounds.  Small cells are
+# met by more others, so each fingerprint is sent to more tasks; large ones must fit a task's memory.
+CELL, LARGEST_CELL = 20_000, 2_000_000
 # Levels of the trie that one look at the counts opens.
 STEP = 4
 # Pairs of nodes that a task holds at a time, and fingerprint pairs below which it compares one by one.
@@ -65,8 +66,8 @@ def _cells(prints: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """First fingerprint and depth of each trie cell, in order.
 
     Counts the branches below every node that still holds more than ``most``, a few levels
-    at a time.  What reaches the driver is one row per branch: a few thousand, since
-    ``most`` is at least a thousandth of all.
+    at a time.  What reaches the driver is one row per branch: a few thousand, and beyond two
+    billion fingerprints about as many as there are cells.
     """
     cells, heavy, depth = [], [0], 0
     while heavy:
@@ -162,7 +163,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     Each pair of cells yields a tree for each of its groups, never all pairs.
     """
     total = prints.count()
-    start, depth = _cells(prints, max(CELL, total // 1000))
+    start, depth = _cells(prints, min(max(CELL, total // 1000), LARGEST_CELL))
     close = _close_cells(start, depth, max_bits)
     first = np.cumsum([0, *(len(c) for c in close)])
     places: list[list[tuple[int, int]]] = [[] for _ in close]

@@ -138,6 +138,8 @@ def severity(documents: DataFrame, model: SeverityModel, id_column: str = "doc_i
              text_column: str = "text") -> DataFrame:
     """(id, expected_severity, toxic) of every document; ``toxic`` if a grade above 0 is likelier than not.
 
+    Labels say only whether a text is toxic.  The two toxic grades differ in how many telling words
+    a text has, so a severity above 1 means more such words, not a worse grade given by a person.
     A NULL or empty text has no features and gets the base rate.  Repeated rows stay.
     """
 
