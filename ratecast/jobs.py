@@ -667,10 +667,10 @@ def train_meeting_classifiers(spark: SparkSession, base_dir: str, run_date: dt.d
 
 def annual_direction_classifier(spark: SparkSession, base_dir: str,
                                 country_name: str = annual.DEFAULT_COUNTRY) -> DataFrame:
-    """The annual winner's predictions for the held-out years."""
-    _, comp = modeling.annual_comparison(annual_training_set(spark, base_dir, country_name))
-    return modeling.model_predictions(comp, comp.winner).select(
-        "date", "actual", "predicted", F.lit(comp.winner).alias("model_name"))
+    """The annual winner's predictions for the held-out years; none for a country without complete years."""
+    rows = annual_training_set(spark, base_dir, country_name)
+    predicted, winner = modeling.annual_predictions(modeling.split_rows(rows, ["date"], modeling.ANNUAL_TEST_SHARE), ["date"])
+    return predicted.select("date", "actual", "predicted", F.lit(winner).alias("model_name"))
 
 
 def train_annual_classifiers(spark: SparkSession, base_dir: str, country_name: str = annual.DEFAULT_COUNTRY) -> DataFrame:

@@ -184,27 +184,34 @@ def annual_comparison(training: DataFrame, seed: int = 42, boosting: dict | None
     """Half the annual rows held out, no oversampling, three binary models compared."""
     split = hash_split(training, ["date"], ANNUAL_TEST_SHARE, seed)
     train = split.where(F.col("split") == "train")
+    if train.isEmpty():
+        raise ValueError("no annual rows to train on")
     test = split.where(F.col("split") == "test")
     return split, compare_models(train, test, ["date"], list(ANNUAL_FEATURES), "direction", seed, boosting)
 
 
-def pooled_annual_predictions(training: DataFrame, seed: int = 42, boosting: dict | None = None) -> DataFrame:
-    """Every country's annual rows with their split and, on test rows, the winner's prediction.
+def annual_predictions(split: DataFrame, keys: list[str], seed: int = 42,
+                       boosting: dict | None = None) -> tuple[DataFrame, str]:
+    """The winner's predictions for the test rows of a split of annual rows, and its name.
 
     If the train rows hold a single label, that label is predicted; without train rows
     the predictions are NULL.
     """
-    keys = ["countryiso3code", "date"]
-    split = hash_split(training, keys, ANNUAL_TEST_SHARE, seed)
     train, test = (split.where(F.col("split") == side) for side in ("train", "test"))
     labels = [r["direction"] for r in train.select("direction").distinct().collect()]
     if len(labels) > 1:
         comp = compare_models(train, test, keys, list(ANNUAL_FEATURES), "direction", seed, boosting)
-        winner, predicted = comp.winner, model_predictions(comp, comp.winner).select(*keys, "predicted")
-    else:
-        label = F.lit(labels[0] if labels else None).cast("string")
-        winner, predicted = models.MODEL_ORDER[0], test.select(*keys, label.alias("predicted"))
-    return split.join(predicted, keys, "left").select(
+        return model_predictions(comp, comp.winner), comp.winner
+    label = F.lit(labels[0] if labels else None).cast("string")
+    return test.select(*keys, F.col("direction").alias("actual"), label.alias("predicted")), models.MODEL_ORDER[0]
+
+
+def pooled_annual_predictions(training: DataFrame, seed: int = 42, boosting: dict | None = None) -> DataFrame:
+    """Every country's annual rows with their split and, on test rows, the winner's prediction."""
+    keys = ["countryiso3code", "date"]
+    split = hash_split(training, keys, ANNUAL_TEST_SHARE, seed)
+    predicted, winner = annual_predictions(split, keys, seed, boosting)
+    return split.join(predicted.drop("actual"), keys, "left").select(
         *keys, "split", *ANNUAL_FEATURES, F.col("direction").alias("actual_direction"),
         F.col("predicted").alias("predicted_direction"), F.lit(winner).alias("model_name"))
 

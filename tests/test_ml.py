@@ -9,11 +9,13 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from ratecast import jobs
 from ratecast.ml import models
 from ratecast.ml.neighbours import build_tree, nearest_neighbours
 from ratecast.ml.smote import smote
 from ratecast.ml.split import hash_split
 from ratecast.plans import annual, modeling
+from tests.compare import data_dir
 
 FEATS = [f"f{i}" for i in range(6)]
 
@@ -235,3 +237,11 @@ def test_pooled_annual_rows_keep_countries_apart(spark):
     found = modeling.pooled_annual_predictions(pooled.where("direction = 'down'")).collect()
     assert sorted((r["split"], r["predicted_direction"]) for r in found) == [("test", "down")] * 2 + [("train", None)] * 2
     assert modeling.pooled_annual_predictions(pooled.limit(0)).count() == 0
+
+
+def test_country_without_complete_years(spark):
+    """A country that the tables do not name has no predictions, and its models are not published."""
+    folder = data_dir("sf0.001")
+    assert jobs.annual_direction_classifier(spark, folder, "Nowhere").count() == 0
+    with pytest.raises(ValueError, match="no annual rows"):
+        jobs.train_annual_classifiers(spark, folder, "Nowhere")
