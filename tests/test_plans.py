@@ -41,7 +41,7 @@ def test_latest_version_choice_is_a_partial_aggregate(spark):
     assert "partial_min" in plan and "Window" not in plan
 
 
-@pytest.mark.parametrize("job", [jobs.indicator_freshness, jobs.decision_surprise_features])
+@pytest.mark.parametrize("job", [jobs.indicator_freshness, jobs.decision_surprise_features, jobs.release_time_feature_mart])
 def test_figures_known_on_decision_days_are_not_broadcast(spark, tmp_path, job):
     """The decisions' files are small whatever the number of rows, so Spark would take their table for small."""
     day = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
