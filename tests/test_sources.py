@@ -223,3 +223,15 @@ def test_failures_are_counted_per_rule(spark):
     rules = {("t", "a"): F.col("a").isNull(), ("u", "b"): F.col("b") > 5}
     assert sorted(tuple(r) for r in quality.not_null_checks([(rows, rules)]).collect()) == [
         ("t", "a", 2, False), ("u", "b", 0, True)]
+
+
+def test_files_stored_in_one_piece_are_parsed_by_many_tasks(spark):
+    content = bytearray(b"Title\nSeries ID,A\n01/02/2020,1\n")
+    files = spark.createDataFrame([(i, content) for i in range(200)], "file_id long, content binary").coalesce(1)
+    parsed = stat_files.data_records(files)
+    sizes = [r["count"] for r in parsed.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == 200 and len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {tuple(map(tuple, r["records"])) for r in parsed.collect()} == {(("01/02/2020", "1"),)}
+    # Nothing is parsed before the files are dealt out.
+    plan = stat_files.stat_file_cells(files)._jdf.queryExecution().executedPlan().toString()
+    assert "regexp" in plan.split("Exchange")[0] and "regexp" not in plan.split("Exchange", 1)[1]
