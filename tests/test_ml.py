@@ -165,6 +165,14 @@ def test_models_separate_clusters_and_survive_reload(spark):
     assert {r.predicted for r in before} <= {"cut", "hold", "raise"}
 
 
+def test_training_rows_have_no_more_partitions_than_cores(spark):
+    rows = spark.range(0, 6 * models.ROWS_PER_PARTITION).selectExpr("double(id) AS f0", "IF(id % 2 = 0, 'cut', 'hold') AS label")
+    prepared = models.prepare(rows, ["f0"], "label")
+    assert prepared.rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism == 4
+    prepared.rows.unpersist()
+    prepared.source.unpersist()
+
+
 def test_models_are_fitted_once_for_the_same_rows(spark, monkeypatch):
     df = _clusters(spark, {"cut": 20, "hold": 30}, seed=8).withColumn("date", F.col("id"))
     fits, fit = [], models.fit
