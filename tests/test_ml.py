@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ratecast import jobs
-from ratecast.ml import models
+from ratecast.ml import forest, models
 from ratecast.ml.neighbours import build_tree, nearest_neighbours
 from ratecast.ml.smote import smote
 from ratecast.ml.split import hash_split
@@ -173,6 +173,47 @@ def test_training_rows_have_no_more_partitions_than_cores(spark):
     prepared.source.unpersist()
 
 
+def test_all_training_rows_are_learnt_from(spark):
+    rows = spark.range(0, 600_000).selectExpr("double(id) AS f0", "IF(id % 2 = 0, 'cut', 'hold') AS label")
+    prepared = models.prepare(rows, ["f0"], "label")
+    assert prepared.n == prepared.rows.count() == 600_000
+    prepared.rows.unpersist()
+    prepared.source.unpersist()
+
+
+def test_large_forest_is_grown_in_parts(spark, monkeypatch, tmp_path):
+    for module, name, value in ((models, "MLLIB_FOREST_ROWS", 500), (models, "FOREST_TREES", 8), (forest, "SUBTREE_ROWS", 400)):
+        monkeypatch.setattr(module, name, value)
+    rng = np.random.default_rng(5)
+    points = rng.random((2000, 3))
+    # Only the first two features together tell the label; no single one does.
+    labels = np.where((points[:, 0] > 0.5) == (points[:, 1] > 0.5), "cut", "hold")
+    rows = spark.createDataFrame([(i, *p.tolist(), str(c)) for i, (p, c) in enumerate(zip(points, labels, strict=True))],
+                                 "id int, f0 double, f1 double, f2 double, label string")
+    prepared = models.prepare(rows.where("id < 1500"), ["f0", "f1", "f2"], "label")
+    model = models.fit("random_forest", prepared)
+    tops = model.stages[2].tops
+    assert len(tops) == 8 and min(len(top) for top in tops) >= 7
+    found = {r["id"]: (r["label"], r["predicted"]) for r in models.predict(model, rows, ["id", "label"]).collect()}
+    assert len(found) == 2000
+    assert np.mean([found[i][0] == found[i][1] for i in range(1500)]) > 0.97
+    assert np.mean([found[i][0] == found[i][1] for i in range(1500, 2000)]) > 0.9
+    share = dict(models.forest_importances(model, ["f0", "f1", "f2"]))
+    assert abs(sum(share.values()) - 1) < 1e-9 and share["f2"] < min(share["f0"], share["f1"])
+    modeling.save_model(model, str(tmp_path / "model"))
+    again = models.predict(PipelineModel.load(str(tmp_path / "model")), rows, ["id", "label"]).collect()
+    assert {r["id"]: (r["label"], r["predicted"]) for r in again} == found
+
+
+def test_tree_tells_all_different_rows_apart():
+    rng = np.random.default_rng(3)
+    x = np.unique(rng.integers(0, 12, (800, 3)).astype(np.uint8), axis=0)
+    y = rng.integers(0, 3, len(x))
+    tree = forest.grow(x, y, np.ones(len(x)), 3, rng)
+    leaf = forest.reached(tree["feature"], tree["value"], tree["left"], x)
+    assert (tree["votes"].reshape(-1, 3)[leaf, y] == 1).all()
+
+
 def test_models_are_fitted_once_for_the_same_rows(spark, monkeypatch):
     df = _clusters(spark, {"cut": 20, "hold": 30}, seed=8).withColumn("date", F.col("id"))
     fits, fit = [], models.fit
