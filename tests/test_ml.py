@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ratecast import jobs
-from ratecast.ml import forest, models
+from ratecast.ml import boosting, forest, models
 from ratecast.ml.neighbours import build_tree, nearest_neighbours
 from ratecast.ml.smote import smote
 from ratecast.ml.split import hash_split
@@ -181,6 +181,47 @@ def test_all_training_rows_are_learnt_from(spark):
     prepared.source.unpersist()
 
 
+def test_many_rows_are_boosted_for_all_classes_together(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(models, "MLLIB_BOOSTING_ROWS", 500)
+    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 400)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 400)
+    rng = np.random.default_rng(5)
+    x = rng.uniform(-1, 1, (1500, 3))
+    # The first two features tell the classes only together; the third says nothing.
+    label = np.where(np.abs(x[:, 0]) < 0.3, "hold", np.where(x[:, 0] * x[:, 1] > 0, "raise", "cut"))
+    rows = spark.createDataFrame([(i, *map(float, v), str(c)) for i, (v, c) in enumerate(zip(x, label, strict=True))],
+                                 "k int, f0 double, f1 double, f2 double, y string")
+    prepared = models.prepare(rows.where("k < 1200"), ["f0", "f1", "f2"], "y")
+    model = models.fit("boosted_trees", prepared, boosting={"rounds": 5, "depth": 4, "rate": 0.3})
+    assert model.stages[2].leaf.shape == (5, 3, 16)
+    model.save(str(tmp_path / "model"))
+    tested = rows.where("k >= 1200")
+    before, after = ({r.k: (r.y, r.predicted) for r in models.predict(m, tested, ["k", "y"]).collect()}
+                     for m in (model, PipelineModel.load(str(tmp_path / "model"))))
+    assert before == after and len(before) == 300
+    assert np.mean([actual == predicted for actual, predicted in before.values()]) > 0.9
+
+
+def test_divisions_of_boosted_trees_are_the_best_of_all():
+    rng = np.random.default_rng(6)
+    x, y = rng.integers(0, boosting.RANGES, (2, 300)).astype(np.uint8), rng.integers(0, 3, 300)
+    scores = rng.normal(size=(3, 300))
+    root = np.zeros((3, 1), np.uint8)
+    halves = [(x[:, part], y[part], scores[:, part]) for part in (slice(0, 100), slice(100, 300))]
+    feature, value, sides = boosting.best_divisions(boosting.slope_sums(iter(halves), root, root, 0))
+    slope, curve = boosting.slopes(y, scores)
+    for c in range(3):
+        def worth(rows):
+            return slope[c, rows].sum() ** 2 / (curve[c, rows].sum() + boosting.PENALTY)
+        gains = {(i, v): worth(x[i] <= v) + worth(x[i] > v) for i in range(2) for v in range(boosting.RANGES)
+                 if min(curve[c, x[i] <= v].sum(), curve[c, x[i] > v].sum()) >= boosting.LEAST_CURVE}
+        chosen = (int(feature[c, 0]), int(value[c, 0]))
+        assert math.isclose(gains[chosen], max(gains.values()))
+        low = x[chosen[0]] <= chosen[1]
+        assert np.allclose(sides[c, 0], [[slope[c, s].sum(), curve[c, s].sum()] for s in (low, ~low)])
+
+
 def test_large_forest_is_grown_in_parts(spark, monkeypatch, tmp_path):
     for module, name, value in ((models, "MLLIB_FOREST_ROWS", 500), (models, "FOREST_TREES", 8), (forest, "SUBTREE_ROWS", 400)):
         monkeypatch.setattr(module, name, value)
