@@ -246,6 +246,29 @@ def test_large_forest_is_grown_in_parts(spark, monkeypatch, tmp_path):
     assert {r["id"]: (r["label"], r["predicted"]) for r in again} == found
 
 
+def test_votes_of_a_forest_are_counted_in_blocks(spark, monkeypatch):
+    for module, name, value in ((models, "MLLIB_FOREST_ROWS", 200), (models, "FOREST_TREES", 5), (forest, "SUBTREE_ROWS", 300)):
+        monkeypatch.setattr(module, name, value)
+    rng = np.random.default_rng(9)
+    rows = spark.createDataFrame([(i, *rng.random(2).tolist(), "abc"[rng.integers(3)]) for i in range(900)], "id int, f0 double, f1 double, label string")
+    model = models.fit("random_forest", models.prepare(rows.where("id < 600"), ["f0", "f1"], "label"))
+    fitted = model.stages[2]
+    points = {r["id"]: (r["f0"], r["f1"]) for r in rows.collect()}
+    x = forest.range_numbers(np.array([points[i] for i in range(900)]), fitted.limits)
+    votes, parts = np.zeros((900, 3)), {(r["tree"], r["part"]): r for r in fitted.subtrees.collect()}
+    for tree, top in enumerate(fitted.tops):
+        node = forest.reached(*top.T, x)
+        for part in np.unique(node):
+            feature, value, left, share = (np.frombuffer(parts[tree, part][c], kind) for c, kind in (
+                ("feature", np.uint8), ("value", np.uint8), ("left", np.int32), ("votes", np.float32)))
+            votes[node == part] += share.reshape(-1, 3)[forest.reached(feature, value, left, x[node == part])]
+    found = {r["id"]: r["predicted"] for r in models.predict(model, rows, ["id"]).collect()}
+    assert found == {i: "abc"[c] for i, c in enumerate(votes.round(6).argmax(axis=1))}
+    ranges = spark.createDataFrame([(row.tobytes(),) for row in x], "_ranges binary").coalesce(1)
+    # A row for each subtree and block, not for each tree and combination of ranges.
+    assert fitted.votes(ranges).count() <= len(parts) * spark.sparkContext.defaultParallelism * 2
+
+
 def test_tree_tells_all_different_rows_apart():
     rng = np.random.default_rng(3)
     x = np.unique(rng.integers(0, 12, (800, 3)).astype(np.uint8), axis=0)
@@ -293,6 +316,23 @@ def test_forecast_and_published_outputs_of_the_meeting_models(spark, tmp_path):
     assert forecast == {f"A{a}": (dt.date(2030, 1, 1), newest[f"A{a}"], ("cut", "hold", "raise")[a % 3]) for a in range(4)}
 
 
+@pytest.mark.parametrize("job", ["best_model_holdout_predictions"])
+def test_training_rows_are_not_computed_again_to_publish(spark, monkeypatch, job):
+    forecast_from = []
+
+    def publish(spark, out, split, comp, training, run_date):
+        forecast_from.append(training)
+        spark.range(1).write.mode("overwrite").parquet(f"{out}/test")
+        return dict.fromkeys(("predictions", "scores"), f"{out}/test")
+
+    split = spark.range(1)
+    monkeypatch.setattr(jobs, "meeting_training_set", lambda *args: spark.range(2))
+    monkeypatch.setattr(modeling, "meeting_comparison", lambda rows: (split, None))
+    monkeypatch.setattr(modeling, "publish_meeting_outputs", publish)
+    getattr(jobs, job)(spark, "none")
+    assert forecast_from[0] is split
+
+
 def test_backtest_learns_from_earlier_years_only(spark):
     rng = np.random.default_rng(7)
     centre = {"cut": -5.0, "hold": 0.0, "raise": 5.0}
