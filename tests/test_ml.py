@@ -316,7 +316,7 @@ def test_forecast_and_published_outputs_of_the_meeting_models(spark, tmp_path):
     assert forecast == {f"A{a}": (dt.date(2030, 1, 1), newest[f"A{a}"], ("cut", "hold", "raise")[a % 3]) for a in range(4)}
 
 
-@pytest.mark.parametrize("job", ["best_model_holdout_predictions"])
+@pytest.mark.parametrize("job", ["best_model_holdout_predictions", "train_meeting_classifiers"])
 def test_training_rows_are_not_computed_again_to_publish(spark, monkeypatch, job):
     forecast_from = []
 
