@@ -333,6 +333,22 @@ def test_training_rows_are_not_computed_again_to_publish(spark, monkeypatch, job
     assert forecast_from[0] is split
 
 
+def test_first_forecast_computes_its_training_rows_once(spark, monkeypatch, tmp_path):
+    read, learnt_from = [], []
+
+    def training_rows(*args):
+        read.append(spark.range(3))
+        return read[-1]
+
+    monkeypatch.setattr(jobs, "meeting_training_set", training_rows)
+    monkeypatch.setattr(jobs, "PipelineModel", type("Stored", (), {"load": staticmethod(lambda path: None)}))
+    monkeypatch.setattr(modeling, "meeting_comparison", lambda rows: (learnt_from.append(rows) or rows, None))
+    monkeypatch.setattr(modeling, "publish_meeting_outputs", lambda *args: {"predictions": str(tmp_path)})
+    monkeypatch.setattr(modeling, "forecast_next", lambda model, rows, *args: rows)
+    assert jobs.next_decision_forecast(spark, str(tmp_path)).count() == 3
+    assert len(read) == 1 and learnt_from == read
+
+
 def test_backtest_learns_from_earlier_years_only(spark):
     rng = np.random.default_rng(7)
     centre = {"cut": -5.0, "hold": 0.0, "raise": 5.0}
