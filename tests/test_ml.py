@@ -349,6 +349,21 @@ def test_first_forecast_computes_its_training_rows_once(spark, monkeypatch, tmp_
     assert len(read) == 1 and learnt_from == read
 
 
+def test_reloaded_model_is_compared_with_predictions_already_made(spark, monkeypatch):
+    split = spark.createDataFrame([("A", 1, "test"), ("A", 2, "test"), ("A", 3, "train")], "area_code string, date int, split string")
+    made = split.where("split = 'test'").selectExpr("'m' AS model_name", "area_code", "date", "'cut' AS actual", "'hold' AS predicted")
+    asked = []
+    monkeypatch.setattr(jobs, "meeting_training_set", lambda *args: None)
+    monkeypatch.setattr(jobs, "PipelineModel", type("Stored", (), {"load": staticmethod(lambda path: "reloaded")}))
+    monkeypatch.setattr(modeling, "meeting_comparison", lambda rows, **names: (split, modeling.Comparison({"m": "fitted"}, made, None, "m")))
+    monkeypatch.setattr(modeling, "save_model", lambda model, path: path)
+    monkeypatch.setattr(models, "predict", lambda model, rows, keep: asked.append(model) or rows.select(
+        *keep, F.when(F.col("date") == 1, "hold").otherwise("raise").alias("predicted")))
+    found = {tuple(r) for r in jobs.model_save_reload(spark, "none").collect()}
+    assert found == {("A", 1, "hold", "hold", True), ("A", 2, "hold", "raise", False)}
+    assert asked == ["reloaded"]
+
+
 def test_backtest_learns_from_earlier_years_only(spark):
     rng = np.random.default_rng(7)
     centre = {"cut": -5.0, "hold": 0.0, "raise": 5.0}
